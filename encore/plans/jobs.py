@@ -303,3 +303,62 @@ def archive_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_misfiled_rows(spark: SparkSession, root: str) -> DataFrame:
     return archive.archive_misfiled_rows(archive_rows(spark, root))
+
+
+# Jobs that write ------------------------------------------------------------------------------
+
+
+def artist_genre_refresh(spark: SparkSession, root: str, now: str = NOW, target: str | None = None) -> DataFrame:
+    """Merge the landed artist lookups into the artist dimension and replace it at `target`."""
+    from encore.plans import stores
+
+    return stores.refresh_artist_genres(
+        spark,
+        _t(spark, root, "artist_genres"),
+        _t(spark, root, "artist_pages"),
+        now,
+        target or scratch_path(spark, "artist_genres"),
+    ).select("artist_id", "artist_name", "artist_genre", "last_updated_datetime_utc")
+
+
+def saved_tracks_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build the saved-tracks table from each listener's latest snapshot and write it to `target`."""
+    from encore.plans import stores
+
+    return stores.refresh_saved_tracks(
+        spark, None, _t(spark, root, "saved_pages"), target or scratch_path(spark, "saved_tracks")
+    ).select("listener_id", "track_id", "song_name", "artist_name", "album_name", "added_at_utc", "last_updated_datetime_utc")
+
+
+def play_archive_write(spark: SparkSession, root: str, archive_root: str | None = None) -> DataFrame:
+    """Append the winning landed plays to a CSV archive split by UTC day and read it back."""
+    target = archive_root or scratch_path(spark, "play-archive")
+    csv_files.write_play_archive(winning_plays(spark, root), target)
+    return csv_files.read_written_archive(spark, target)
+
+
+# Streams over the landed pages ----------------------------------------------------------------
+
+
+def stream_daily_plays(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run the live per-day distinct play counter over the landed play pages and return the final counts."""
+    from encore.streaming import ingest as streams
+
+    base = work or scratch_path(spark, "daily-plays")
+    landed = streams.read_landed_pages(spark, root, "parquet", glob="play_pages.parquet")
+    q = streams.start_daily_play_counts(landed, f"{base}/counts", f"{base}/checkpoint")
+    q.awaitTermination()
+    return streams.latest_counts(spark, f"{base}/counts")
+
+
+def stream_artist_lookups(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Run the live queue of artists missing from the dimension and return its final summary."""
+    from encore.streaming import ingest as streams
+
+    base = work or scratch_path(spark, "artist-queue")
+    landed = streams.read_landed_pages(spark, root, "parquet", glob="play_pages.parquet")
+    q = streams.start_artist_lookup_queue(
+        spark, landed, _t(spark, root, "artist_genres"), f"{base}/seen", f"{base}/queue", f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return streams.artist_lookup_summary(spark, f"{base}/seen")

@@ -42,3 +42,37 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared checkpoint folder for one run of a job."""
     base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
     return f"{base.rstrip('/')}/encore-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (needed by the pandas-backed steps).
+
+    The package is zipped once per application into the shared scratch folder and added with
+    `addPyFile`, the same way a cluster job ships its own code.
+    """
+    import io
+    import zipfile
+    from pathlib import Path
+
+    from encore.sources import storage
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(pkg.rglob("*")):
+            if f.is_file() and "__pycache__" not in f.parts:
+                zf.write(f, f"{pkg.name}/{f.relative_to(pkg)}")
+    target = f"{scratch_path(spark, 'pyfiles')}/{pkg.name}.zip"
+    filesystem, p = storage.resolve(target)
+    filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(p) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

@@ -76,6 +76,9 @@ def read_load_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[_strict_cast(f.name, f.dataType) for f in PLAYS.fields])
 
 
+# A null marker that never occurs in the archive, so an empty field reads back as an empty string.
+NO_NULL_TOKEN = "\u0001null\u0001"
+
 ARCHIVE_FIELDS = T.StructType([T.StructField(c, T.StringType()) for c in PLAY_COLUMNS])
 
 
@@ -92,7 +95,7 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .option("nullValue", None)
+        .option("nullValue", NO_NULL_TOKEN)
         .schema(ARCHIVE_FIELDS)
         .csv(base)
         .select("*", F.col("_metadata.file_path").alias("_abs"), F.monotonically_increasing_id().alias("_seq"))

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from encore.functions.time import parse_utc_text
 from encore.schemas import PLAY_COLUMNS, PLAYS
 
-NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 WRITE_OPTIONS = {
     "header": "true",

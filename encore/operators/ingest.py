@@ -69,8 +69,11 @@ def _winner_order() -> list[Column]:
 
 
 def winning_plays(flat: DataFrame) -> DataFrame:
-    """One incoming play per key: latest fetch, then lowest page_no, then lowest item_pos."""
-    payload = [c for c in STORED_COLUMNS if c not in ("listener_id", "played_at_utc", "source")]
+    """One incoming play per key: latest fetch, then lowest page_no, then lowest item_pos.
+
+    The winner's page_no and item_pos are kept, so later batches can be ranked against it.
+    """
+    payload = [c for c in STORED_COLUMNS if c not in ("listener_id", "played_at_utc", "source")] + ["page_no", "item_pos"]
     best = F.max(F.struct(*_winner_order(), *[F.col(c) for c in payload])).alias("w")
     return flat.groupBy(*PLAY_KEY).agg(best).select(*PLAY_KEY, *[F.col(f"w.{c}").alias(c) for c in payload])
 
@@ -105,14 +108,55 @@ def upsert_plays(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return joined.select(*cols)
 
 
+# Which landed item last wrote a stored row (NULL for rows that did not come from pages).
+SOURCE_RANK = ["src_fetched_at", "src_page_no", "src_item_pos"]
+
+
+def upsert_ranked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """`upsert_plays` for a store that remembers which landed item last wrote each row.
+
+    An incoming winner replaces a row written from pages only if it ranks at least as high
+    (later fetch, then lower page, then lower position); rows that never came from pages are
+    always replaced. So batches may arrive in any order, or again, and the table ends the same
+    as one upsert of all of them. `stored` carries STORED_COLUMNS plus SOURCE_RANK; so does
+    the result.
+    """
+    inc = incoming.select(
+        *PLAY_KEY, *[F.col(c).alias(f"in_{c}") for c in incoming.columns if c not in PLAY_KEY], F.lit(True).alias("in_batch")
+    )
+    base = stored.select(*STORED_COLUMNS, *SOURCE_RANK, F.lit(True).alias("is_stored"))
+    joined = base.join(inc, PLAY_KEY, "full_outer")
+    in_rank = F.struct(F.col("in_last_updated_datetime_utc"), -F.col("in_page_no"), -F.col("in_item_pos"))
+    st_rank = F.struct(F.col("src_fetched_at"), -F.col("src_page_no"), -F.col("src_item_pos"))
+    in_batch = F.col("in_batch").isNotNull()
+    is_new = in_batch & F.col("is_stored").isNull()
+    take = in_batch & (F.col("is_stored").isNull() | F.col("src_page_no").isNull() | (in_rank >= st_rank))
+    cols = []
+    for c in STORED_COLUMNS:
+        if c in PLAY_KEY:
+            cols.append(F.col(c))
+        elif c == "played_date_utc":
+            cols.append(F.when(is_new, F.col("in_played_date_utc")).otherwise(F.col(c)).alias(c))
+        elif c == "source":
+            cols.append(F.when(is_new, F.lit(NEW_PLAY_SOURCE)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.when(take, F.col(f"in_{c}")).otherwise(F.col(c)).alias(c))
+    cols += [
+        F.when(take, F.col("in_last_updated_datetime_utc")).otherwise(F.col("src_fetched_at")).alias("src_fetched_at"),
+        F.when(take, F.col("in_page_no")).otherwise(F.col("src_page_no")).alias("src_page_no"),
+        F.when(take, F.col("in_item_pos")).otherwise(F.col("src_item_pos")).alias("src_item_pos"),
+    ]
+    return joined.select(*cols)
+
+
 def merged_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Only the rows an upsert writes: the incoming keys with their merged values.
+    """Only the rows a ranked upsert writes: the incoming keys with their merged values.
 
     Stored rows are semi-joined to the incoming keys first, so a small batch touches only the
     stored rows it changes (and, with a partitioned store, only their partitions).
     """
     touched = stored.join(incoming.select(*PLAY_KEY), PLAY_KEY, "left_semi")
-    return upsert_plays(touched, incoming)
+    return upsert_ranked(touched, incoming)
 
 
 def play_merge_audit(stored: DataFrame, incoming: DataFrame) -> DataFrame:

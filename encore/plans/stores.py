@@ -21,7 +21,13 @@ from encore.sources import archive_files, csv_files
 
 PLAY_MONTH = "play_month"
 STORED = [f.name for f in PLAYS.fields]
-STORE_SCHEMA = T.StructType([*PLAYS.fields, T.StructField(PLAY_MONTH, T.StringType())])
+# The play columns, which landed item last wrote the row (see ingest.upsert_ranked), and the month.
+RANK_FIELDS = [
+    T.StructField("src_fetched_at", T.TimestampNTZType()),
+    T.StructField("src_page_no", T.IntegerType()),
+    T.StructField("src_item_pos", T.IntegerType()),
+]
+STORE_SCHEMA = T.StructType([*PLAYS.fields, *RANK_FIELDS, T.StructField(PLAY_MONTH, T.StringType())])
 
 
 class KeyViolation(ValueError):
@@ -29,7 +35,10 @@ class KeyViolation(ValueError):
 
 
 def _with_month(plays: DataFrame) -> DataFrame:
-    return plays.select(*STORED, F.date_format("played_at_utc", "yyyy-MM").alias(PLAY_MONTH))
+    rank = [
+        F.col(f.name) if f.name in plays.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RANK_FIELDS
+    ]
+    return plays.select(*STORED, *rank, F.date_format("played_at_utc", "yyyy-MM").alias(PLAY_MONTH))
 
 
 def init_play_store(plays: DataFrame, path: str) -> None:
@@ -53,7 +62,7 @@ def upsert_play_store(spark: SparkSession, path: str, incoming: DataFrame) -> No
     prune the stored partitions at run time.
     """
     months = incoming.select(F.date_format("played_at_utc", "yyyy-MM").alias(PLAY_MONTH)).distinct()
-    stored = _read_with_month(spark, path).join(F.broadcast(months), PLAY_MONTH, "left_semi").select(*STORED)
+    stored = _read_with_month(spark, path).join(F.broadcast(months), PLAY_MONTH, "left_semi").drop(PLAY_MONTH)
     merged = ingest.merged_rows(stored, incoming)
     untouched_in_months = stored.join(incoming.select(*ingest.PLAY_KEY), ingest.PLAY_KEY, "left_anti")
     staging = scratch_path(spark, "play-upsert")

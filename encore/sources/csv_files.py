@@ -76,9 +76,6 @@ def read_load_csv(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*[_strict_cast(f.name, f.dataType) for f in PLAYS.fields])
 
 
-# A null marker that never occurs in the archive, so an empty field reads back as an empty string.
-NO_NULL_TOKEN = "\u0001null\u0001"
-
 ARCHIVE_FIELDS = T.StructType([T.StructField(c, T.StringType()) for c in PLAY_COLUMNS])
 
 
@@ -86,7 +83,7 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every data line of every `*.csv` below `root`, recursively, as text in the fixed 12-column layout.
 
     `file_path` is the path relative to `root`; `line_no` counts data lines from 1 in file
-    order. With `multiLine` a file is never split, and rows of one file arrive in order within
+    order. The archive holds text, not NULLs, so an empty field is returned as an empty string. With `multiLine` a file is never split, and rows of one file arrive in order within
     one task, so their generated ids rise in file order.
     """
     base = root.rstrip("/")
@@ -95,7 +92,6 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .option("nullValue", NO_NULL_TOKEN)
         .schema(ARCHIVE_FIELDS)
         .csv(base)
         .select("*", F.col("_metadata.file_path").alias("_abs"), F.monotonically_increasing_id().alias("_seq"))
@@ -106,7 +102,7 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
         F.regexp_extract(rel, r"^archive/(\d+)/", 1).try_cast("bigint").alias("listener_id"),
         rel.alias("file_path"),
         F.row_number().over(w).cast("int").alias("line_no"),
-        *PLAY_COLUMNS,
+        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in PLAY_COLUMNS],
     )
 
 

@@ -15,8 +15,11 @@ from encore.functions.time import parse_instant
 
 
 def _earliest_fetch(fetched: DataFrame) -> DataFrame:
-    """Per artist id, the fetch with the earliest instant, then the lowest listener, then the lowest page."""
-    first = F.min(F.struct("fetched_at", "listener_id", "page_no", "artist_name", "artist_genre")).alias("f")
+    """Per artist id, the fetch with the earliest instant, then the lowest listener, then the lowest page.
+
+    A fetch time that does not parse sorts last.
+    """
+    first = F.min(F.struct(F.col("fetched_at").isNull().alias("no_time"), "fetched_at", "listener_id", "page_no", "artist_name", "artist_genre")).alias("f")
     return fetched.groupBy("artist_id").agg(first).select(
         "artist_id", F.col("f.artist_name").alias("artist_name"), F.col("f.artist_genre").alias("artist_genre")
     )

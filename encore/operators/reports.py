@@ -51,23 +51,22 @@ def listening_trends(fact: DataFrame, keys: Sequence[str] = LISTENER) -> DataFra
     def pct(curr: Column, prev: Column) -> Column:
         return round_div((curr - prev) * F.lit(10000), prev).cast("double") / F.lit(100.0)
 
-    daily = base.select(
-        *keys,
+    daily = F.struct(
         F.lit("daily").alias("granularity"),
-        F.col("played_date").alias("period_start_date"),
         minutes(F.col("total_ms")).alias("total_listening_mins"),
         minutes(F.col("total_ms") - F.col("prev_ms")).alias("change_in_mins"),
         pct(F.col("total_ms"), F.col("prev_ms")).alias("pct_change"),
     )
-    rolling = base.select(
-        *keys,
+    rolling = F.struct(
         F.lit("rolling_7day").alias("granularity"),
-        F.col("played_date").alias("period_start_date"),
         (F.col("avg_h").cast("double") / F.lit(100.0)).alias("total_listening_mins"),
         ((F.col("avg_h") - F.col("prev_avg_h")).cast("double") / F.lit(100.0)).alias("change_in_mins"),
         pct(F.col("avg_h"), F.col("prev_avg_h")).alias("pct_change"),
     )
-    return daily.unionByName(rolling)
+    # Both series come from one pass over the per-day rows: two output rows per active date.
+    return base.select(*keys, F.col("played_date").alias("period_start_date"), F.inline(F.array(daily, rolling))).select(
+        *keys, "granularity", "period_start_date", "total_listening_mins", "change_in_mins", "pct_change"
+    )
 
 
 def _minutes_sum() -> Column:

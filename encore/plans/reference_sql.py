@@ -1,12 +1,13 @@
 """Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
 
-Each `sql/<job>.sql` reads the stored tables registered as views under their names. Files that
-start from the listening fact refer to it as `{{fact}}`, which is replaced by the text of
-`listening_fact_build.sql`.
+Each `sql/<job>.sql` reads the stored tables registered as views under their names. A file may
+use another file's result as a subquery by naming it `{{other}}`; `{{fact}}` stands for
+`listening_fact_build`.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -20,11 +21,13 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
+_ALIASES = {"fact": "listening_fact_build"}
+_TOKEN = re.compile(r"\{\{(\w+)\}\}")
+
+
 def load(name: str) -> str:
     text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{{fact}}" in text:
-        text = text.replace("{{fact}}", _strip_comments((SQL_DIR / "listening_fact_build.sql").read_text()))
-    return text
+    return _TOKEN.sub(lambda m: _strip_comments(load(_ALIASES.get(m.group(1), m.group(1)))), text)
 
 
 def all_sql() -> dict[str, str]:

@@ -1,9 +1,10 @@
 """Stored tables that jobs update: the play table, the artist dimension, saved tracks, the archive.
 
-The play table is Parquet partitioned by the UTC month of the play (`play_month`). The month
-follows from the key, so an upsert never moves a row: it reads only the months a batch
-touches, writes the merged rows to a staging folder, then replaces just those partitions
-(dynamic partition overwrite). Backfills append new files and never rewrite existing ones.
+The play table is Parquet partitioned by the UTC day of the play (`play_day`). The day follows
+from the key, so an upsert never moves a row: it reads only the days a batch touches (a poll
+brings a day or two), writes the merged rows to a staging folder, then replaces just those
+partitions (dynamic partition overwrite). Backfills append new files and never rewrite
+existing ones.
 """
 
 from __future__ import annotations
@@ -19,67 +20,80 @@ from encore.schemas import PLAYS
 from encore.session import scratch_path
 from encore.sources import archive_files, csv_files
 
-PLAY_MONTH = "play_month"
+PLAY_DAY = "play_day"
 STORED = [f.name for f in PLAYS.fields]
-# The play columns, which landed item last wrote the row (see ingest.upsert_ranked), and the month.
+# The play columns, which landed item last wrote the row (see ingest.upsert_ranked), and the day.
 RANK_FIELDS = [
     T.StructField("src_fetched_at", T.TimestampNTZType()),
     T.StructField("src_page_no", T.IntegerType()),
     T.StructField("src_item_pos", T.IntegerType()),
 ]
-STORE_SCHEMA = T.StructType([*PLAYS.fields, *RANK_FIELDS, T.StructField(PLAY_MONTH, T.StringType())])
+STORE_SCHEMA = T.StructType([*PLAYS.fields, *RANK_FIELDS, T.StructField(PLAY_DAY, T.StringType())])
 
 
 class KeyViolation(ValueError):
     """A table about to be written has a NULL or repeated key."""
 
 
-def _with_month(plays: DataFrame) -> DataFrame:
+def _day(ts: str = "played_at_utc"):
+    return F.date_format(ts, "yyyy-MM-dd")
+
+
+def _with_day(plays: DataFrame) -> DataFrame:
     rank = [
         F.col(f.name) if f.name in plays.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RANK_FIELDS
     ]
-    return plays.select(*STORED, *rank, F.date_format("played_at_utc", "yyyy-MM").alias(PLAY_MONTH))
+    return plays.select(*STORED, *rank, _day().alias(PLAY_DAY))
+
+
+def _write_days(df: DataFrame, path: str, mode: str, files_per_day: int = 1, dynamic: bool = False) -> None:
+    """Write rows with their day column, clustered so each day gets about `files_per_day` files."""
+    salt = F.pmod(F.xxhash64("listener_id", "played_at_utc"), F.lit(files_per_day))
+    writer = df.repartition(PLAY_DAY, salt).write
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.mode(mode).partitionBy(PLAY_DAY).parquet(path)
 
 
-def init_play_store(plays: DataFrame, path: str) -> None:
-    """Create the play table at `path` from stored plays (for example an export of an existing table)."""
-    _with_month(plays).write.mode("errorifexists").partitionBy(PLAY_MONTH).parquet(path)
+def _days_of(plays: DataFrame) -> list[str]:
+    """Distinct UTC days of the plays' keys: partition values, at most one per calendar day."""
+    return [r[0] for r in plays.filter(F.col("played_at_utc").isNotNull()).select(_day()).distinct().collect()]
+
+
+def init_play_store(plays: DataFrame, path: str, files_per_day: int = 1) -> None:
+    """Create the play table at `path` from stored plays (for example an export of an existing table).
+
+    Raise `files_per_day` when one day of plays is more than a task should write.
+    """
+    _write_days(_with_day(plays), path, "errorifexists", files_per_day)
 
 
 def read_play_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORED)
 
 
-def _read_with_month(spark: SparkSession, path: str) -> DataFrame:
+def _read_with_day(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(path)
 
 
 def upsert_play_store(spark: SparkSession, path: str, incoming: DataFrame) -> None:
     """Upsert winning incoming plays (one per key) into the play table at `path`.
 
-    Only partitions of months present in the batch are read and rewritten. The set of months
-    is bounded by the calendar span of one batch, so broadcasting it is safe and lets Spark
-    prune the stored partitions at run time.
+    Only partitions of days present in the batch are read and rewritten: the distinct days are
+    fetched (a handful of partition values, bounded by the calendar span of one batch, never
+    data rows) and become a partition filter on the scan.
     """
-    months = incoming.select(F.date_format("played_at_utc", "yyyy-MM").alias(PLAY_MONTH)).distinct()
-    stored = _read_with_month(spark, path).join(F.broadcast(months), PLAY_MONTH, "left_semi").drop(PLAY_MONTH)
+    stored = _read_with_day(spark, path).filter(F.col(PLAY_DAY).isin(_days_of(incoming))).drop(PLAY_DAY)
     merged = ingest.merged_rows(stored, incoming)
-    untouched_in_months = stored.join(incoming.select(*ingest.PLAY_KEY), ingest.PLAY_KEY, "left_anti")
+    untouched_in_days = stored.join(incoming.select(*ingest.PLAY_KEY), ingest.PLAY_KEY, "left_anti")
     staging = scratch_path(spark, "play-upsert")
-    _with_month(merged.unionByName(untouched_in_months)).write.partitionBy(PLAY_MONTH).parquet(staging)
-    (
-        spark.read.schema(STORE_SCHEMA)
-        .parquet(staging)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(PLAY_MONTH)
-        .parquet(path)
-    )
+    _with_day(merged.unionByName(untouched_in_days)).write.partitionBy(PLAY_DAY).parquet(staging)
+    _write_days(spark.read.schema(STORE_SCHEMA).parquet(staging), path, "overwrite", dynamic=True)
 
 
 def append_play_store(rows: DataFrame, path: str) -> None:
     """Append new plays to the play table; existing files are never rewritten."""
-    _with_month(rows).write.mode("append").partitionBy(PLAY_MONTH).parquet(path)
+    _write_days(_with_day(rows), path, "append")
 
 
 def validate_key(df: DataFrame, key: list[str]) -> None:
@@ -138,8 +152,9 @@ def backfill_play_store(spark: SparkSession, store: str, archive_root: str) -> D
 
     Returns the inserted rows as written.
     """
-    stored = read_play_store(spark, store)
     typed = csv_files.read_play_archive(spark, archive_root)
+    # Only the stored days the archive covers are compared (partition values, bounded by the calendar).
+    stored = _read_with_day(spark, store).filter(F.col(PLAY_DAY).isin(_days_of(typed))).select(*STORED)
     rows = ingest.backfill_rows(stored, typed)
     staging = scratch_path(spark, "backfill")
     rows.write.parquet(staging)

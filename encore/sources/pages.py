@@ -1,9 +1,9 @@
 """Landed API pages: JSON bodies parsed with declared schemas, never inferred.
 
-A landed page row is (listener_id, fetched_at_utc, page_no, body). Bodies are parsed with
-`from_json` against only the fields that are read, so column pruning starts at the parser. A
-body that is not a JSON object never fails a job: it yields no rows and is listed by
-`quarantine_bad_pages`.
+A landed page row is (listener_id, fetched_at_utc, page_no, body). Bodies are parsed once,
+with `from_json` against only the fields that are read, so column pruning starts at the parser.
+A body that is not a JSON object (truncated text, an array, junk) parses to NULL fields, so it
+never fails a job: it yields no rows and is listed by `quarantine_bad_pages`.
 """
 
 from __future__ import annotations
@@ -33,18 +33,13 @@ FLAT_PLAY_COLUMNS = [
 ]
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the text is one complete JSON object (truncated text and arrays are not)."""
-    return F.json_object_keys(body).isNotNull()
-
-
 def flatten_plays(pages: DataFrame) -> DataFrame:
     """One typed play per item of each recently-played page row.
 
     Repeated page rows repeat their plays; items without a track or with an unparsable
     `played_at` are skipped; a missing array element gives NULL.
     """
-    parsed = pages.filter(is_json_object(F.col("body"))).select(
+    parsed = pages.select(
         "listener_id",
         "page_no",
         parse_instant(F.col("fetched_at_utc")).alias("fetched_at"),
@@ -77,7 +72,7 @@ def flatten_plays(pages: DataFrame) -> DataFrame:
 
 def flatten_artists(pages: DataFrame) -> DataFrame:
     """Artist lookups with an id: id, name and first genre (NULL when the list is empty or missing)."""
-    parsed = pages.filter(is_json_object(F.col("body"))).select(
+    parsed = pages.select(
         "listener_id",
         "page_no",
         "fetched_at_utc",
@@ -97,7 +92,7 @@ def flatten_artists(pages: DataFrame) -> DataFrame:
 
 def flatten_saved_items(pages: DataFrame) -> DataFrame:
     """Every item of every saved-library page row with its page and position; bodies that fail give none."""
-    parsed = pages.filter(is_json_object(F.col("body"))).select(
+    parsed = pages.select(
         "listener_id",
         "fetched_at_utc",
         "page_no",

@@ -72,8 +72,15 @@ def read_play_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORED)
 
 
-def _read_with_day(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+def _read_days(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
+    """Stored rows of the given days only, listing just those partition folders (not the whole table)."""
+    from encore.sources import storage
+
+    folders = [f"{path.rstrip('/')}/{PLAY_DAY}={d}" for d in sorted(days)]
+    present = [f for f in folders if storage.exists(f)]
+    if not present:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    return spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(*present)
 
 
 def upsert_play_store(spark: SparkSession, path: str, incoming: DataFrame) -> None:
@@ -83,7 +90,7 @@ def upsert_play_store(spark: SparkSession, path: str, incoming: DataFrame) -> No
     fetched (a handful of partition values, bounded by the calendar span of one batch, never
     data rows) and become a partition filter on the scan.
     """
-    stored = _read_with_day(spark, path).filter(F.col(PLAY_DAY).isin(_days_of(incoming))).drop(PLAY_DAY)
+    stored = _read_days(spark, path, _days_of(incoming)).drop(PLAY_DAY)
     merged = ingest.merged_rows(stored, incoming)
     untouched_in_days = stored.join(incoming.select(*ingest.PLAY_KEY), ingest.PLAY_KEY, "left_anti")
     staging = scratch_path(spark, "play-upsert")
@@ -154,7 +161,7 @@ def backfill_play_store(spark: SparkSession, store: str, archive_root: str) -> D
     """
     typed = csv_files.read_play_archive(spark, archive_root)
     # Only the stored days the archive covers are compared (partition values, bounded by the calendar).
-    stored = _read_with_day(spark, store).filter(F.col(PLAY_DAY).isin(_days_of(typed))).select(*STORED)
+    stored = _read_days(spark, store, _days_of(typed)).select(*STORED)
     rows = ingest.backfill_rows(stored, typed)
     staging = scratch_path(spark, "backfill")
     rows.write.parquet(staging)

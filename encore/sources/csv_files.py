@@ -8,6 +8,7 @@ back as NULL.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -82,9 +83,11 @@ ARCHIVE_FIELDS = T.StructType([T.StructField(c, T.StringType()) for c in PLAY_CO
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every data line of every `*.csv` below `root`, recursively, as text in the fixed 12-column layout.
 
-    `file_path` is the path relative to `root`; `line_no` counts data lines from 1 in file
-    order. The archive holds text, not NULLs, so an empty field is returned as an empty string. With `multiLine` a file is never split, and rows of one file arrive in order within
-    one task, so their generated ids rise in file order.
+    `file_path` is the path relative to `root` and `listener_id` the folder three levels above
+    the file (`<listener>/<yyyy>/<mm>/<file>.csv`). `line_no` counts data lines from 1 in file
+    order: with `multiLine` a file is never split, and the rows of one file arrive in order
+    within one task, so their generated ids rise in file order. The archive holds text, not
+    NULLs, so an empty field is returned as an empty string.
     """
     base = root.rstrip("/")
     raw = (
@@ -96,20 +99,28 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
         .csv(base)
         .select("*", F.col("_metadata.file_path").alias("_abs"), F.monotonically_increasing_id().alias("_seq"))
     )
-    rel = F.regexp_extract(F.col("_abs"), r"^.*?" + _path_tail_pattern(base), 1)
+    root_prefix = _local_form(base) + "/"
+    norm = F.col("_norm")
+    rel = F.when(norm.startswith(root_prefix), F.substring(norm, len(root_prefix) + 1, 1 << 20))
     w = Window.partitionBy("_abs").orderBy("_seq")
-    return raw.select(
-        F.regexp_extract(rel, r"^archive/(\d+)/", 1).try_cast("bigint").alias("listener_id"),
+    return raw.withColumn("_norm", F.regexp_replace(F.col("_abs"), _SCHEME, "")).select(
+        F.regexp_extract(rel, r"(\d+)/\d{4}/\d{2}/[^/]+\.csv$", 1).try_cast("bigint").alias("listener_id"),
         rel.alias("file_path"),
         F.row_number().over(w).cast("int").alias("line_no"),
         *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in PLAY_COLUMNS],
     )
 
 
-def _path_tail_pattern(base: str) -> str:
-    """Regex capturing the part of an absolute file URI after the root folder's last path element."""
-    last = base.replace("file:", "").rstrip("/").split("/")[-1]
-    return "/" + re.escape(last) + "/(.*)$"
+# A URI's scheme and authority ("file:", "file://", "hdfs://namenode:8020"), compared without.
+_SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
+
+
+def _local_form(path: str) -> str:
+    """The path part of a folder location, absolute, as it appears in Spark's file metadata."""
+    if re.match(_SCHEME, path):
+        stripped = re.sub(_SCHEME, "", path.rstrip("/"))
+        return "/" + stripped.lstrip("/")
+    return os.path.abspath(path.rstrip("/"))
 
 
 def _blank_to_null(c: str) -> Column:

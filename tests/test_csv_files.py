@@ -43,6 +43,7 @@ HEADER = ("listener_id,played_at_utc,played_date_utc,song_name,artist_name,song_
 GOOD = "1,2024-01-01 10:00:00.000000,2024-01-01,s,a,1000,l,i,al,b,a1,t1,2024-01-01 11:00:00.000000,api\n"
 
 
+# Made-up CSV batches, each deliberately broken in one way.
 @pytest.mark.parametrize(
     "content",
     [

@@ -193,6 +193,7 @@ def _item(played_at, name="S", images=2, album_artist="Album Artist", track_arti
 
 
 def test_flatten_uses_album_artist_name_track_artist_id_and_second_image(spark):
+    # Pages made up for the test; the third page row is deliberately truncated JSON.
     body = _played_page([_item("2024-01-01T10:00:00.123Z", images=1), _item("2024-01-01T09:00:00Z"),
                          {"played_at": "2024-01-01T08:00:00Z", "track": None}, _item("not a time")])
     rows = page_src.flatten_plays(pages(spark, [(1, "2024-01-01T11:00:00Z", 1, body), (1, "2024-01-01T11:00:00Z", 1, body),
@@ -205,6 +206,7 @@ def test_flatten_uses_album_artist_name_track_artist_id_and_second_image(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up page bodies: truncated JSON, a rate-limit error object, and bodies missing fields.
     bad = pages(spark, [(1, "t", 1, '{"items": ['), (1, "t", 2, '{"error": {"status": 429}}'), (1, "t", 3, '{"next": null}'),
                         (1, "t", 4, '{"items": []}')])
     artists = pages(spark, [(1, "t", 1, '{"name": "no id"}'), (1, "t", 2, '{"id": "a"}')])

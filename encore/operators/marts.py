@@ -43,6 +43,11 @@ FACT_COLUMNS = [
 ]
 
 
+def to_local_time(c: str, tz: str = DEFAULT_TZ):
+    """A UTC wall-time column as wall time in `tz`."""
+    return to_local(c, tz)
+
+
 def exclude_plays(plays: DataFrame, excluded: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Plays whose key is not flagged. Flags are de-duplicated first; the raw table is untouched."""
     flags = excluded.select(*keys, "played_at_utc").dropDuplicates()

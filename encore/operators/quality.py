@@ -59,14 +59,49 @@ def fact_unique_local_time(fact: DataFrame, keys: Sequence[str] = LISTENER) -> D
     return check_unique(fact, [*keys, "played_at"])
 
 
-def _summarise(model: str, check: str, cols: Sequence[str], violations: DataFrame) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit(model).alias("model"),
-        F.lit(check).alias("check"),
-        F.lit(", ".join(cols)).alias("columns"),
-        "violations",
-        (F.col("violations") == 0).alias("passed"),
+def _model_checks(
+    model: str, df: DataFrame, key: Sequence[str] | None, checks: list[tuple[str, list[str], object]]
+) -> DataFrame:
+    """All checks of one model in one pass: uniqueness of `key` (if given) and row-level checks.
+
+    With a key, rows are grouped by it once (one shuffle, combined map-side); duplicate keys
+    and row-level violations are counted from the same groups.
+    """
+    if key:
+        key_present = F.lit(True)
+        for c in key:
+            key_present = key_present & F.col(c).isNotNull()
+        groups = df.groupBy(*key).agg(
+            F.count(F.lit(1)).alias("n"), *[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)]
+        )
+        counts = groups.agg(
+            F.count_if((F.col("n") > 1) & key_present).alias("u"),
+            *[F.coalesce(F.sum(f"c{i}"), F.lit(0)).cast("bigint").alias(f"c{i}") for i in range(len(checks))],
+        )
+        named = [("unique", list(key), "u")]
+    else:
+        counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(checks)])
+        named = []
+    named += [(check, cols, f"c{i}") for i, (check, cols, _) in enumerate(checks)]
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(model).alias("model"),
+                F.lit(check).alias("check"),
+                F.lit(", ".join(cols)).alias("columns"),
+                F.col(col).cast("bigint").alias("violations"),
+            )
+            for check, cols, col in named
+        ]
     )
+    return counts.select(F.inline(rows)).withColumn("passed", F.col("violations") == 0)
+
+
+def _any_null(cols: Sequence[str]):
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return cond
 
 
 def quality_report(marts: dict[str, DataFrame], now, tz: str = DEFAULT_TZ, keys: Sequence[str] = LISTENER) -> DataFrame:
@@ -75,51 +110,44 @@ def quality_report(marts: dict[str, DataFrame], now, tz: str = DEFAULT_TZ, keys:
     `marts` maps model names to DataFrames: dim_songs, dim_genres, fct_listening_activity,
     fct_listening_activity_trends, rpt_most_listened, rpt_recently_listened, rpt_new_discovers,
     rpt_hour_of_week, rpt_listening_streaks. Keys are per listener, so uniqueness is checked
-    within a listener.
+    within a listener. Row-level checks of one model share one pass over it.
     """
     k = list(keys)
-    fact = marts["fct_listening_activity"]
-    specs = [
-        ("dim_songs", "unique", [*k, "played_at_ct"]),
-        ("dim_songs", "not_null", ["played_at_ct"]),
-        ("dim_songs", "not_null", ["song_name"]),
-        ("dim_songs", "not_null", ["artist_name"]),
-        ("dim_genres", "unique", ["artist_id"]),
-        ("dim_genres", "not_null", ["artist_id"]),
-        ("fct_listening_activity", "unique", [*k, "played_at"]),
-        ("fct_listening_activity", "not_null", ["played_at"]),
-        ("fct_listening_activity", "not_null", ["song_name"]),
-        ("fct_listening_activity", "not_null", ["artist_name"]),
-        ("fct_listening_activity_trends", "unique", [*k, "granularity", "period_start_date"]),
-        ("fct_listening_activity_trends", "not_null", ["granularity", "period_start_date"]),
-        ("rpt_most_listened", "unique", [*k, "artist_name", "song_name", "song_link"]),
-        ("rpt_most_listened", "not_null", ["artist_name", "song_name", "song_link"]),
-        ("rpt_recently_listened", "unique", [*k, "played_at"]),
-        ("rpt_recently_listened", "not_null", ["played_at"]),
-        ("rpt_new_discovers", "not_null", ["artist_id", "current_week"]),
-        ("rpt_hour_of_week", "unique", [*k, "played_at_day_of_week", "played_at_hour"]),
-        ("rpt_hour_of_week", "not_null", ["played_at_day_of_week", "played_at_hour"]),
-        ("rpt_listening_streaks", "unique", [*k, "streak_group"]),
-        ("rpt_listening_streaks", "not_null", ["streak_group"]),
+    local_now = to_local(F.lit(str(now)).cast("timestamp_ntz"), tz)
+    unique = [
+        ("dim_songs", [*k, "played_at_ct"]),
+        ("dim_genres", ["artist_id"]),
+        ("fct_listening_activity", [*k, "played_at"]),
+        ("fct_listening_activity_trends", [*k, "granularity", "period_start_date"]),
+        ("rpt_most_listened", [*k, "artist_name", "song_name", "song_link"]),
+        ("rpt_recently_listened", [*k, "played_at"]),
+        ("rpt_hour_of_week", [*k, "played_at_day_of_week", "played_at_hour"]),
+        ("rpt_listening_streaks", [*k, "streak_group"]),
     ]
-    rows = []
-    for model, check, cols in specs:
-        df = marts[model]
-        v = check_unique(df, cols) if check == "unique" else check_not_null(df, cols)
-        rows.append(_summarise(model, check, cols, v))
-    rows.append(
-        _summarise(
-            "fct_listening_activity",
-            "not_null_where_api",
-            ["song_duration_mins"],
-            check_not_null(fact, ["song_duration_mins"], F.col("source") == "api"),
-        )
-    )
-    rows.append(_summarise("fct_listening_activity", "not_future", ["played_at"], check_not_future(fact, now, tz, keys)))
-    rows.append(
-        _summarise("fct_listening_activity", "positive_duration", ["song_duration_mins"], check_positive_duration(fact, keys))
-    )
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
+    not_null = {
+        "dim_songs": [["played_at_ct"], ["song_name"], ["artist_name"]],
+        "dim_genres": [["artist_id"]],
+        "fct_listening_activity": [["played_at"], ["song_name"], ["artist_name"]],
+        "fct_listening_activity_trends": [["granularity", "period_start_date"]],
+        "rpt_most_listened": [["artist_name", "song_name", "song_link"]],
+        "rpt_recently_listened": [["played_at"]],
+        "rpt_new_discovers": [["artist_id", "current_week"]],
+        "rpt_hour_of_week": [["played_at_day_of_week", "played_at_hour"]],
+        "rpt_listening_streaks": [["streak_group"]],
+    }
+    fact_extra = [
+        ("not_null_where_api", ["song_duration_mins"], F.col("song_duration_mins").isNull() & (F.col("source") == "api")),
+        ("not_future", ["played_at"], F.col("played_at") > local_now),
+        ("positive_duration", ["song_duration_mins"], F.col("song_duration_mins") <= 0),
+    ]
+    unique_key = dict(unique)
+    parts = []
+    for model, groups in not_null.items():
+        checks = [("not_null", cols, _any_null(cols)) for cols in groups]
+        if model == "fct_listening_activity":
+            checks += fact_extra
+        parts.append(_model_checks(model, marts[model], unique_key.get(model), checks))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
     return result

@@ -34,7 +34,11 @@ def listening_trends(fact: DataFrame, keys: Sequence[str] = LISTENER) -> DataFra
     before it is compared with the previous one. All rounding is half away from zero on exact
     integer quotients.
     """
-    days = daily_totals(fact, keys)
+    return trends_from_daily(daily_totals(fact, keys), keys)
+
+
+def trends_from_daily(days: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """`listening_trends` from per-day totals (`keys`, played_date, total_ms)."""
     w = Window.partitionBy(*keys).orderBy("played_date")
     w7 = w.rowsBetween(-6, 0)
     hundredths = round_div(

@@ -1,16 +1,28 @@
-"""Materialising the marts: the fact table, its dimensions, the trends table and the report views.
+"""Materialising the marts: the fact table, its dimensions, daily totals, trends and report views.
 
-The fact is written once and read back, so every report and check reads stored columns
-instead of re-running the joins (this also cuts the lineage, so a lost executor recomputes
-from the written files, not from the raw tables).
+The fact and the play dimension are stored by UTC day of the play (`play_day`), like the play
+table, so a load that touched a few days rewrites only those days of the marts. Daily totals
+(one row per listener and local date, by local month) are what the trends are computed from,
+so refreshing trends never rescans the fact. A full build writes everything; an incremental
+refresh after a batch rewrites only what the batch can have changed. Reports are views over
+the stored fact.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.functions.time import DEFAULT_TZ
 from encore.operators import marts, reports
+from encore.plans import stores
+from encore.session import scratch_path
+from encore.sources import storage
+
+DAY = "play_day"
+MONTH = "month"
 
 REPORT_VIEWS = (
     "rpt_hour_of_week",
@@ -21,6 +33,45 @@ REPORT_VIEWS = (
 )
 
 
+def _write_by_day(df: DataFrame, path: str, dynamic: bool) -> None:
+    staged = df.withColumn(DAY, F.date_format("played_at_utc", "yyyy-MM-dd"))
+    writer = staged.repartition(DAY).write.partitionBy(DAY)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
+def _write_daily(totals: DataFrame, path: str, dynamic: bool) -> None:
+    staged = totals.withColumn(MONTH, F.date_format("played_date", "yyyy-MM"))
+    writer = staged.repartition(MONTH).write.partitionBy(MONTH)
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+
+
+def _write_trends(spark: SparkSession, base: str) -> None:
+    daily = spark.read.parquet(f"{base}/daily_totals").drop(MONTH)
+    reports.trends_from_daily(daily).write.mode("overwrite").parquet(f"{base}/fct_listening_activity_trends")
+
+
+def _views(spark: SparkSession, base: str, as_of) -> dict[str, DataFrame]:
+    stored_fact = read_fact(spark, base)
+    result = {
+        "dim_songs": spark.read.parquet(f"{base}/dim_songs").drop(DAY),
+        "dim_genres": spark.read.parquet(f"{base}/dim_genres"),
+        "fct_listening_activity": stored_fact,
+        "fct_listening_activity_trends": spark.read.parquet(f"{base}/fct_listening_activity_trends"),
+        "rpt_hour_of_week": reports.hour_of_week(stored_fact),
+        "rpt_listening_streaks": reports.latest_streak(stored_fact),
+        "rpt_most_listened": reports.most_listened(stored_fact),
+        "rpt_new_discovers": reports.new_discoveries(stored_fact, as_of),
+        "rpt_recently_listened": reports.recently_listened(stored_fact),
+    }
+    for name in REPORT_VIEWS:
+        result[name].createOrReplaceTempView(name)
+    return result
+
+
 def build_marts(
     spark: SparkSession,
     plays: DataFrame,
@@ -30,33 +81,99 @@ def build_marts(
     as_of,
     tz: str = DEFAULT_TZ,
 ) -> dict[str, DataFrame]:
-    """Write dim_songs, dim_genres, fct_listening_activity and fct_listening_activity_trends under `out`.
+    """Write dim_songs, dim_genres, the fact, daily totals and trends under `out`, in full.
 
-    Returns every mart by name: the four tables read back from storage and the five report
-    views over the stored fact, which are also registered as temporary views.
+    Returns every mart by name: the tables read back from storage and the five report views
+    over the stored fact, which are also registered as temporary views.
     """
     base = out.rstrip("/")
     kept = marts.exclude_plays(plays, excluded)
-    marts.localize_plays(kept, tz).write.mode("overwrite").parquet(f"{base}/dim_songs")
+    _write_by_day(marts.localize_plays(kept, tz), f"{base}/dim_songs", dynamic=False)
     marts.localize_genres(genres, tz).write.mode("overwrite").parquet(f"{base}/dim_genres")
-    fact = marts.listening_fact(plays, excluded, genres, tz)
-    fact.write.mode("overwrite").partitionBy("played_at_year").parquet(f"{base}/fct_listening_activity")
-    stored_fact = read_fact(spark, base)
-    reports.listening_trends(stored_fact).write.mode("overwrite").parquet(f"{base}/fct_listening_activity_trends")
-    result = {
-        "dim_songs": spark.read.parquet(f"{base}/dim_songs"),
-        "dim_genres": spark.read.parquet(f"{base}/dim_genres"),
+    _write_by_day(marts.listening_fact(plays, excluded, genres, tz), f"{base}/fct_listening_activity", dynamic=False)
+    _write_daily(reports.daily_totals(read_fact(spark, base)), f"{base}/daily_totals", dynamic=False)
+    _write_trends(spark, base)
+    return _views(spark, base, as_of)
+
+
+def _read_partitions(spark: SparkSession, path: str, column: str, values: list[str]) -> DataFrame | None:
+    folders = [f"{path}/{column}={v}" for v in sorted(set(values))]
+    present = [f for f in folders if storage.exists(f)]
+    if not present:
+        return None
+    return spark.read.option("basePath", path).parquet(*present)
+
+
+def refresh_marts(
+    spark: SparkSession,
+    store: str,
+    days: list[str],
+    new_artists: DataFrame,
+    excluded: DataFrame,
+    genres: DataFrame,
+    out: str,
+    as_of,
+    tz: str = DEFAULT_TZ,
+) -> dict[str, DataFrame]:
+    """Bring marts built by `build_marts` up to date after a load that touched `days` (UTC days).
+
+    Rewritten: the fact and play dimension for those days and for every day holding a play of
+    an artist the load added to the dimension (its genre is new); the daily totals of the
+    local dates those rows fall on; the trends (from daily totals); the artist dimension.
+    Changes to the exclusion list need a full `build_marts`.
+    """
+    base = out.rstrip("/")
+    affected = sorted(set(days) | set(stores.days_with_artists(spark, store, new_artists)))
+    plays = stores.read_days(spark, store, affected).select(*stores.STORED)
+    kept = marts.exclude_plays(plays, excluded)
+    _write_by_day(marts.localize_plays(kept, tz), f"{base}/dim_songs", dynamic=True)
+    marts.localize_genres(genres, tz).write.mode("overwrite").parquet(f"{base}/dim_genres")
+    _write_by_day(marts.listening_fact(plays, excluded, genres, tz), f"{base}/fct_listening_activity", dynamic=True)
+
+    # Local dates whose totals may have changed, and the UTC days that can hold their plays.
+    local_dates = sorted({str(r[0]) for r in kept.select(F.to_date(marts.to_local_time("played_at_utc", tz))).distinct().collect()})
+    if local_dates:
+        span = {
+            (dt.date.fromisoformat(d) + dt.timedelta(days=k)).isoformat() for d in local_dates for k in (-1, 0, 1)
+        }
+        rows = _read_partitions(spark, f"{base}/fct_listening_activity", DAY, sorted(span))
+        wanted = F.col("played_date").isin([dt.date.fromisoformat(d) for d in local_dates])
+        fresh = reports.daily_totals(rows.filter(wanted).select("listener_id", *marts.FACT_COLUMNS))
+        months = sorted({d[:7] for d in local_dates})
+        old = _read_partitions(spark, f"{base}/daily_totals", MONTH, months)
+        merged = fresh if old is None else old.drop(MONTH).filter(~wanted).unionByName(fresh)
+        staging = scratch_path(spark, "daily-totals")
+        merged.write.parquet(staging)
+        _write_daily(spark.read.parquet(staging), f"{base}/daily_totals", dynamic=True)
+        _write_trends(spark, base)
+    return _views(spark, base, as_of)
+
+
+def marts_for_checks(
+    spark: SparkSession, plays: DataFrame, excluded: DataFrame, genres: DataFrame, scratch: str, as_of, tz: str = DEFAULT_TZ
+) -> dict[str, DataFrame]:
+    """Every mart by name for checking, with the fact written once (unpartitioned) to `scratch`.
+
+    The other marts are derived from the stored fact or the inputs without being written.
+    """
+    marts.listening_fact(plays, excluded, genres, tz).write.parquet(f"{scratch}/fact")
+    stored_fact = spark.read.parquet(f"{scratch}/fact")
+    return {
+        "dim_songs": marts.localize_plays(marts.exclude_plays(plays, excluded), tz),
+        "dim_genres": marts.localize_genres(genres, tz),
         "fct_listening_activity": stored_fact,
-        "fct_listening_activity_trends": spark.read.parquet(f"{base}/fct_listening_activity_trends"),
+        "fct_listening_activity_trends": reports.listening_trends(stored_fact),
         "rpt_hour_of_week": reports.hour_of_week(stored_fact),
         "rpt_listening_streaks": reports.latest_streak(stored_fact),
         "rpt_most_listened": reports.most_listened(stored_fact),
         "rpt_new_discovers": reports.new_discoveries(stored_fact, as_of),
         "rpt_recently_listened": reports.recently_listened(stored_fact),
     }
-    for name in REPORT_VIEWS:
-        result[name].createOrReplaceTempView(name)
-    return result
+
+
+def read_marts(spark: SparkSession, out: str, as_of) -> dict[str, DataFrame]:
+    """Every mart by name from a folder written by `build_marts` (reports as views over the fact)."""
+    return _views(spark, out.rstrip("/"), as_of)
 
 
 def read_fact(spark: SparkSession, out: str) -> DataFrame:

@@ -135,18 +135,23 @@ def check_positive_duration(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_positive_duration(fact(spark, root))
 
 
-def quality_gate(spark: SparkSession, root: str, now: str = NOW, tz: str = DEFAULT_TZ, out: str | None = None) -> DataFrame:
-    """Build the marts, then run the 24 checks over what was written; one pass/fail row per check."""
-    target = out or scratch_path(spark, "marts")
-    built = build.build_marts(
-        spark,
-        _t(spark, root, "play_log"),
-        _t(spark, root, "excluded_plays"),
-        _t(spark, root, "artist_genres"),
-        target,
-        AS_OF,
-        tz,
-    )
+def quality_gate(
+    spark: SparkSession, root: str, now: str = NOW, tz: str = DEFAULT_TZ, marts_dir: str | None = None
+) -> DataFrame:
+    """The 24 checks, one pass/fail row each, over the marts in `marts_dir` (as `build_marts`
+    writes them) or, by default, over marts computed from the stored tables."""
+    if marts_dir:
+        built = build.read_marts(spark, marts_dir, AS_OF)
+    else:
+        built = build.marts_for_checks(
+            spark,
+            _t(spark, root, "play_log"),
+            _t(spark, root, "excluded_plays"),
+            _t(spark, root, "artist_genres"),
+            scratch_path(spark, "checks"),
+            AS_OF,
+            tz,
+        )
     return quality.quality_report(built, now, tz)
 
 

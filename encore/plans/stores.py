@@ -55,7 +55,17 @@ def _write_days(df: DataFrame, path: str, mode: str, files_per_day: int = 1, dyn
     writer.mode(mode).partitionBy(PLAY_DAY).parquet(path)
 
 
-def _days_of(plays: DataFrame) -> list[str]:
+def days_with_artists(spark: SparkSession, path: str, artists: DataFrame) -> list[str]:
+    """UTC days of the play table holding a play of any of `artists` (a column `artist_id`).
+
+    Reads only the artist_id column and the partition values; returns partition values.
+    """
+    plays = spark.read.schema(STORE_SCHEMA).parquet(path).select("artist_id", PLAY_DAY)
+    hits = plays.join(artists.select("artist_id").distinct(), "artist_id", "left_semi")
+    return [r[0] for r in hits.select(PLAY_DAY).distinct().collect()]
+
+
+def days_of(plays: DataFrame) -> list[str]:
     """Distinct UTC days of the plays' keys: partition values, at most one per calendar day."""
     return [r[0] for r in plays.filter(F.col("played_at_utc").isNotNull()).select(_day()).distinct().collect()]
 
@@ -72,7 +82,7 @@ def read_play_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORED)
 
 
-def _read_days(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
+def read_days(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
     """Stored rows of the given days only, listing just those partition folders (not the whole table)."""
     from encore.sources import storage
 
@@ -90,7 +100,7 @@ def upsert_play_store(spark: SparkSession, path: str, incoming: DataFrame) -> No
     fetched (a handful of partition values, bounded by the calendar span of one batch, never
     data rows) and become a partition filter on the scan.
     """
-    stored = _read_days(spark, path, _days_of(incoming)).drop(PLAY_DAY)
+    stored = read_days(spark, path, days_of(incoming)).drop(PLAY_DAY)
     merged = ingest.merged_rows(stored, incoming)
     untouched_in_days = stored.join(incoming.select(*ingest.PLAY_KEY), ingest.PLAY_KEY, "left_anti")
     staging = scratch_path(spark, "play-upsert")
@@ -161,7 +171,7 @@ def backfill_play_store(spark: SparkSession, store: str, archive_root: str) -> D
     """
     typed = csv_files.read_play_archive(spark, archive_root)
     # Only the stored days the archive covers are compared (partition values, bounded by the calendar).
-    stored = _read_days(spark, store, _days_of(typed)).select(*STORED)
+    stored = read_days(spark, store, days_of(typed)).select(*STORED)
     rows = ingest.backfill_rows(stored, typed)
     staging = scratch_path(spark, "backfill")
     rows.write.parquet(staging)

@@ -254,3 +254,32 @@ def test_global_reports_count_distinct_listeners(spark):
     got = adhoc.artist_reach(p).first()
     assert (got.plays, got.listeners) == (5, 2)
     assert adhoc.global_top_artists(p, "2024-11-01", "2024-11-30").first().listeners == 2
+
+
+def test_quality_report_counts_planted_violations(spark, tmp_dir):
+    from encore.plans import build
+
+    rows = [
+        {"played_at_utc": ts("2023-11-05 06:30:00")},
+        {"played_at_utc": ts("2023-11-05 07:30:00")},
+        {"played_at_utc": ts("2024-01-02 10:00:00"), "song_name": None},
+        {"played_at_utc": ts("2024-01-03 10:00:00"), "song_duration_ms": 0},
+        {"played_at_utc": ts("2024-01-04 10:00:00"), "song_duration_ms": None},
+        {"played_at_utc": ts("2024-01-20 01:00:00")},
+    ]
+    built = build.marts_for_checks(spark, plays(spark, rows), no_exclusions(spark), genres(spark, [("a1", "Artist", "pop")]),
+                                   tmp_dir, "2024-01-25")
+    report = {(r.model, r.check, r.columns): r.violations for r in quality.quality_report(built, "2024-01-20 00:00:00").collect()}
+    assert len(report) == 24
+    assert report[("fct_listening_activity", "unique", "listener_id, played_at")] == 1
+    assert report[("dim_songs", "unique", "listener_id, played_at_ct")] == 1
+    assert report[("fct_listening_activity", "not_null", "song_name")] == 1
+    assert report[("fct_listening_activity", "not_null_where_api", "song_duration_mins")] == 1
+    assert report[("fct_listening_activity", "positive_duration", "song_duration_mins")] == 1
+    assert report[("fct_listening_activity", "not_future", "played_at")] == 1
+    assert report[("dim_genres", "unique", "artist_id")] == 0
+    # The repeated local hour also repeats in dim_songs and rpt_recently_listened; the NULL song
+    # name also shows in dim_songs and rpt_most_listened.
+    assert report[("rpt_recently_listened", "unique", "listener_id, played_at")] == 1
+    assert report[("rpt_most_listened", "not_null", "artist_name, song_name, song_link")] == 1
+    assert sum(report.values()) == 9

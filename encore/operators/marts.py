@@ -43,11 +43,6 @@ FACT_COLUMNS = [
 ]
 
 
-def to_local_time(c: str, tz: str = DEFAULT_TZ):
-    """A UTC wall-time column as wall time in `tz`."""
-    return to_local(c, tz)
-
-
 def exclude_plays(plays: DataFrame, excluded: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Plays whose key is not flagged. Flags are de-duplicated first; the raw table is untouched."""
     flags = excluded.select(*keys, "played_at_utc").dropDuplicates()
@@ -75,6 +70,27 @@ def localize_plays(plays: DataFrame, tz: str = DEFAULT_TZ, keys: Sequence[str] =
     )
 
 
+def play_dimension_from_fact(fact: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
+    """The local-time play dimension as a projection of the fact (same rows, dimension names)."""
+    return fact.select(
+        *keys,
+        "played_at_utc",
+        F.col("played_at").alias("played_at_ct"),
+        F.col("played_date").alias("played_date_ct"),
+        "song_name",
+        "artist_name",
+        "song_duration_ms",
+        "song_link",
+        "album_art_link",
+        "album_name",
+        "album_id",
+        "artist_id",
+        "track_id",
+        F.col("last_updated_datetime").alias("last_updated_datetime_ct"),
+        "source",
+    )
+
+
 def localize_genres(genres: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """The artist dimension with its update stamp in local time."""
     return genres.select(

@@ -87,11 +87,11 @@ def build_marts(
     over the stored fact, which are also registered as temporary views.
     """
     base = out.rstrip("/")
-    kept = marts.exclude_plays(plays, excluded)
-    _write_by_day(marts.localize_plays(kept, tz), f"{base}/dim_songs", dynamic=False)
-    marts.localize_genres(genres, tz).write.mode("overwrite").parquet(f"{base}/dim_genres")
     _write_by_day(marts.listening_fact(plays, excluded, genres, tz), f"{base}/fct_listening_activity", dynamic=False)
-    _write_daily(reports.daily_totals(read_fact(spark, base)), f"{base}/daily_totals", dynamic=False)
+    stored_fact = read_fact(spark, base)
+    _write_by_day(marts.play_dimension_from_fact(stored_fact), f"{base}/dim_songs", dynamic=False)
+    marts.localize_genres(genres, tz).write.mode("overwrite").parquet(f"{base}/dim_genres")
+    _write_daily(reports.daily_totals(stored_fact), f"{base}/daily_totals", dynamic=False)
     _write_trends(spark, base)
     return _views(spark, base, as_of)
 
@@ -123,15 +123,20 @@ def refresh_marts(
     Changes to the exclusion list need a full `build_marts`.
     """
     base = out.rstrip("/")
-    affected = sorted(set(days) | set(stores.days_with_artists(spark, store, new_artists)))
+    # Most loads add no artist; only then is the play table's artist column scanned.
+    extra = [] if new_artists.isEmpty() else stores.days_with_artists(spark, store, new_artists)
+    affected = sorted(set(days) | set(extra))
     plays = stores.read_days(spark, store, affected).select(*stores.STORED)
-    kept = marts.exclude_plays(plays, excluded)
-    _write_by_day(marts.localize_plays(kept, tz), f"{base}/dim_songs", dynamic=True)
-    marts.localize_genres(genres, tz).write.mode("overwrite").parquet(f"{base}/dim_genres")
     _write_by_day(marts.listening_fact(plays, excluded, genres, tz), f"{base}/fct_listening_activity", dynamic=True)
+    written = _read_partitions(spark, f"{base}/fct_listening_activity", DAY, affected)
+    if written is None:
+        return _views(spark, base, as_of)
+    written = written.select("listener_id", *marts.FACT_COLUMNS)
+    _write_by_day(marts.play_dimension_from_fact(written), f"{base}/dim_songs", dynamic=True)
+    marts.localize_genres(genres, tz).write.mode("overwrite").parquet(f"{base}/dim_genres")
 
     # Local dates whose totals may have changed, and the UTC days that can hold their plays.
-    local_dates = sorted({str(r[0]) for r in kept.select(F.to_date(marts.to_local_time("played_at_utc", tz))).distinct().collect()})
+    local_dates = sorted({str(r[0]) for r in written.select("played_date").distinct().collect()})
     if local_dates:
         span = {
             (dt.date.fromisoformat(d) + dt.timedelta(days=k)).isoformat() for d in local_dates for k in (-1, 0, 1)
@@ -159,7 +164,7 @@ def marts_for_checks(
     marts.listening_fact(plays, excluded, genres, tz).write.parquet(f"{scratch}/fact")
     stored_fact = spark.read.parquet(f"{scratch}/fact")
     return {
-        "dim_songs": marts.localize_plays(marts.exclude_plays(plays, excluded), tz),
+        "dim_songs": marts.play_dimension_from_fact(stored_fact),
         "dim_genres": marts.localize_genres(genres, tz),
         "fct_listening_activity": stored_fact,
         "fct_listening_activity_trends": reports.listening_trends(stored_fact),

@@ -35,7 +35,7 @@ REPORT_VIEWS = (
 
 def _write_by_day(df: DataFrame, path: str, dynamic: bool) -> None:
     staged = df.withColumn(DAY, F.date_format("played_at_utc", "yyyy-MM-dd"))
-    writer = staged.repartition(DAY).write.partitionBy(DAY)
+    writer = stores.cluster_by_day(staged, DAY).write.partitionBy(DAY)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
@@ -43,7 +43,8 @@ def _write_by_day(df: DataFrame, path: str, dynamic: bool) -> None:
 
 def _write_daily(totals: DataFrame, path: str, dynamic: bool) -> None:
     staged = totals.withColumn(MONTH, F.date_format("played_date", "yyyy-MM"))
-    writer = staged.repartition(MONTH).write.partitionBy(MONTH)
+    n = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = staged.repartition(n, MONTH).write.partitionBy(MONTH)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)

@@ -9,7 +9,11 @@ from pyspark.sql import SparkSession
 
 
 def get_session(app: str = "encore", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session with the settings the jobs assume (AQE on, UTC session zone, no UI)."""
+    """Return a session with the settings the jobs assume (AQE on, UTC session zone, no UI).
+
+    Stored tables are partitioned by day, so on a single machine also lower
+    `spark.sql.sources.parallelPartitionDiscovery.parallelism` to a few tasks per core.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)

@@ -21,6 +21,19 @@ NEW_PLAY_SOURCE = "api"
 LOOKBACK_DAYS = 90
 
 
+def within_time_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored plays limited to the play-time range of a batch (its min and max `played_at_utc`).
+
+    One aggregate row is fetched; the range becomes a filter Parquet answers from row-group
+    statistics, so comparing a small batch with a large table reads only the part that can match.
+    """
+    lo, hi = batch.agg(F.min("played_at_utc"), F.max("played_at_utc")).first()
+    if lo is None:
+        return stored.limit(0)
+    bounds = [F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (lo, hi)]
+    return stored.filter(F.col("played_at_utc").between(*bounds))
+
+
 def sync_cursor(plays: DataFrame, listeners: DataFrame, now: dt.datetime | str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Per listener the high-water mark of stored plays, or `now` minus the lookback when it has none.
 
@@ -161,7 +174,7 @@ def merged_rows(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def play_merge_audit(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Classify each winning incoming play as 'insert', 'update' or 'same', naming changed columns."""
-    old = stored.join(incoming.select(*PLAY_KEY), PLAY_KEY, "left_semi").select(
+    old = within_time_range(stored, incoming).join(incoming.select(*PLAY_KEY), PLAY_KEY, "left_semi").select(
         *PLAY_KEY, *[F.col(c).alias(f"old_{c}") for c in MERGE_COLUMNS], F.lit(True).alias("stored")
     )
     joined = incoming.select(*PLAY_KEY, *MERGE_COLUMNS).join(old, PLAY_KEY, "left")
@@ -185,7 +198,7 @@ def late_page_items(flat: DataFrame, stored: DataFrame) -> DataFrame:
     marks = stored.groupBy("listener_id").agg(F.max("played_at_utc").alias("mark"))
     firsts = flat.groupBy(*PLAY_KEY).agg(F.min("last_updated_datetime_utc").alias("first_fetched_at"))
     candidates = firsts.join(marks, "listener_id", "inner").filter(F.col("played_at_utc") <= F.col("mark"))
-    late = candidates.join(stored.select(*PLAY_KEY), PLAY_KEY, "left_anti")
+    late = candidates.join(within_time_range(stored, flat).select(*PLAY_KEY), PLAY_KEY, "left_anti")
     lag = F.timestamp_diff("MICROSECOND", F.col("played_at_utc"), F.col("first_fetched_at")).cast("double") / F.lit(3.6e9)
     return late.select(*PLAY_KEY, "first_fetched_at", lag.alias("lag_hours"))
 
@@ -204,7 +217,8 @@ def archive_candidates(archive_typed: DataFrame) -> DataFrame:
 
 def backfill_rows(stored: DataFrame, archive_typed: DataFrame) -> DataFrame:
     """Archive plays the store lacks, as stored rows: NULL update stamp and source 'api'."""
-    fresh = archive_candidates(archive_typed).join(stored.select(*PLAY_KEY), PLAY_KEY, "left_anti")
+    candidates = archive_candidates(archive_typed)
+    fresh = candidates.join(within_time_range(stored, candidates).select(*PLAY_KEY), PLAY_KEY, "left_anti")
     return fresh.select(
         *[
             F.lit(None).cast("timestamp_ntz").alias(c)

@@ -31,8 +31,11 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def fact(spark: SparkSession, root: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """The listening fact computed from the stored tables (not written)."""
+def fact(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, marts_dir: str | None = None) -> DataFrame:
+    """The listening fact: read from marts written by `listening_fact_build` when `marts_dir` is
+    given, else computed from the stored tables (not written)."""
+    if marts_dir:
+        return build.read_fact(spark, marts_dir)
     return marts.listening_fact(
         _t(spark, root, "play_log"), _t(spark, root, "excluded_plays"), _t(spark, root, "artist_genres"), tz
     )
@@ -56,52 +59,54 @@ def listening_fact_build(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, o
     return built["fct_listening_activity"]
 
 
-def listening_trends(spark: SparkSession, root: str) -> DataFrame:
-    return reports.listening_trends(fact(spark, root))
+def listening_trends(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.listening_trends(fact(spark, root, marts_dir=marts_dir))
 
 
-def hour_of_week(spark: SparkSession, root: str) -> DataFrame:
-    return reports.hour_of_week(fact(spark, root))
+def hour_of_week(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.hour_of_week(fact(spark, root, marts_dir=marts_dir))
 
 
-def global_hour_of_week(spark: SparkSession, root: str) -> DataFrame:
-    return reports.global_hour_of_week(fact(spark, root))
+def global_hour_of_week(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.global_hour_of_week(fact(spark, root, marts_dir=marts_dir))
 
 
-def latest_streak(spark: SparkSession, root: str) -> DataFrame:
-    return reports.latest_streak(fact(spark, root))
+def latest_streak(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.latest_streak(fact(spark, root, marts_dir=marts_dir))
 
 
-def all_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return reports.all_streaks(fact(spark, root))
+def all_streaks(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.all_streaks(fact(spark, root, marts_dir=marts_dir))
 
 
-def most_listened(spark: SparkSession, root: str) -> DataFrame:
-    return reports.most_listened(fact(spark, root))
+def most_listened(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.most_listened(fact(spark, root, marts_dir=marts_dir))
 
 
-def new_discoveries(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    return reports.new_discoveries(fact(spark, root), as_of)
+def new_discoveries(spark: SparkSession, root: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
+    return reports.new_discoveries(fact(spark, root, marts_dir=marts_dir), as_of)
 
 
-def recently_listened(spark: SparkSession, root: str) -> DataFrame:
-    return reports.recently_listened(fact(spark, root))
+def recently_listened(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.recently_listened(fact(spark, root, marts_dir=marts_dir))
 
 
-def monthly_listening(spark: SparkSession, root: str) -> DataFrame:
-    return reports.monthly_listening(fact(spark, root))
+def monthly_listening(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.monthly_listening(fact(spark, root, marts_dir=marts_dir))
 
 
-def yearly_recap(spark: SparkSession, root: str) -> DataFrame:
-    return reports.yearly_recap(fact(spark, root))
+def yearly_recap(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
+    return reports.yearly_recap(fact(spark, root, marts_dir=marts_dir))
 
 
-def yearly_tracks(spark: SparkSession, root: str, years=YEARS) -> DataFrame:
-    return reports.yearly_tracks(fact(spark, root), years)
+def yearly_tracks(spark: SparkSession, root: str, years=YEARS, marts_dir: str | None = None) -> DataFrame:
+    return reports.yearly_tracks(fact(spark, root, marts_dir=marts_dir), years)
 
 
-def yearly_playlists(spark: SparkSession, root: str, years=YEARS, size: int = 100) -> DataFrame:
-    return reports.playlist_batches(reports.yearly_tracks(fact(spark, root), years), size)
+def yearly_playlists(
+    spark: SparkSession, root: str, years=YEARS, size: int = 100, marts_dir: str | None = None
+) -> DataFrame:
+    return reports.playlist_batches(reports.yearly_tracks(fact(spark, root, marts_dir=marts_dir), years), size)
 
 
 def approx_daily_minutes_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

@@ -38,3 +38,13 @@ def test_incremental_refresh_equals_full_build(spark, data_dir, tmp_dir):
     daily_inc = spark.read.parquet(f"{tmp_dir}/inc/daily_totals")
     daily_full = spark.read.parquet(f"{tmp_dir}/full/daily_totals")
     assert _same(daily_inc, daily_full)
+
+
+def test_reports_read_from_stored_marts_equal_computed_ones(spark, sf001, tmp_dir):
+    from encore.plans import jobs
+
+    jobs.listening_fact_build(spark, sf001, out=f"{tmp_dir}/marts")
+    for name in ("listening_trends", "most_listened", "yearly_playlists", "new_discoveries"):
+        stored = getattr(jobs, name)(spark, sf001, marts_dir=f"{tmp_dir}/marts")
+        computed = getattr(jobs, name)(spark, sf001)
+        assert _same(stored, computed), name

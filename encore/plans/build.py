@@ -20,6 +20,7 @@ from encore.operators import marts, reports
 from encore.plans import stores
 from encore.session import scratch_path
 from encore.sources import storage
+from encore.sources.layout import cluster_by_day
 
 DAY = "play_day"
 MONTH = "month"
@@ -35,7 +36,7 @@ REPORT_VIEWS = (
 
 def _write_by_day(df: DataFrame, path: str, dynamic: bool) -> None:
     staged = df.withColumn(DAY, F.date_format("played_at_utc", "yyyy-MM-dd"))
-    writer = stores.cluster_by_day(staged, DAY).write.partitionBy(DAY)
+    writer = cluster_by_day(staged, DAY).write.partitionBy(DAY)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)

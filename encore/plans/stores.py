@@ -19,6 +19,7 @@ from encore.operators import archive, dimensions, ingest
 from encore.schemas import PLAYS
 from encore.session import scratch_path
 from encore.sources import archive_files, csv_files
+from encore.sources.layout import cluster_by_day
 
 PLAY_DAY = "play_day"
 STORED = [f.name for f in PLAYS.fields]
@@ -46,30 +47,9 @@ def _with_day(plays: DataFrame) -> DataFrame:
     return plays.select(*STORED, *rank, _day().alias(PLAY_DAY))
 
 
-FILES_PER_DAY_CONF = "spark.encore.filesPerDay"
-
-
-def cluster_by_day(df: DataFrame, day_col: str, files_per_day: int | None = None) -> DataFrame:
-    """Cluster rows so each day is written by `files_per_day` tasks (one file each).
-
-    The count defaults to the session setting `spark.encore.filesPerDay` (1 when unset); raise
-    it with the data so one day's plays are spread over several tasks. Rows are spread by a
-    hash of the play key, which is deterministic, so a retried task writes the same rows. The
-    number of shuffle partitions is given explicitly so adaptive execution does not merge the
-    write into a few tasks.
-    """
-    spark = df.sparkSession
-    k = files_per_day or int(spark.conf.get(FILES_PER_DAY_CONF, "1"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if k <= 1:
-        return df.repartition(n, day_col)
-    salt = F.pmod(F.xxhash64("listener_id", "played_at_utc"), F.lit(k))
-    return df.repartition(max(n, k), day_col, salt)
-
-
 def _write_days(df: DataFrame, path: str, mode: str, files_per_day: int | None = None, dynamic: bool = False) -> None:
     """Write rows with their day column, clustered so each day gets about `files_per_day` files."""
-    writer = cluster_by_day(df, PLAY_DAY, files_per_day).write
+    writer = cluster_by_day(df, PLAY_DAY, files_per_day=files_per_day).write
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode(mode).partitionBy(PLAY_DAY).parquet(path)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.time import parse_utc_text
+from encore.sources.layout import cluster_by_day
 from encore.schemas import PLAY_COLUMNS, PLAYS
 
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -167,7 +168,7 @@ def write_play_archive(plays: DataFrame, root: str) -> None:
     """Append plays to the archive, one folder per UTC year, month and day of the play.
 
     Each play lands only under its own day; existing files are never rewritten. Rows are
-    clustered by day first so each task writes few files.
+    clustered by day first so each task writes few files (see `layout.cluster_by_day`).
     """
     ts = F.col("played_at_utc")
     staged = plays.select(
@@ -177,7 +178,7 @@ def write_play_archive(plays: DataFrame, root: str) -> None:
         F.dayofmonth(ts).alias("day"),
     )
     (
-        staged.repartition("year", "month", "day")
+        cluster_by_day(staged, "year", "month", "day")
         .write.options(**WRITE_OPTIONS)
         .partitionBy("year", "month", "day")
         .mode("append")

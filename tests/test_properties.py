@@ -88,3 +88,15 @@ def test_archive_scan_round_trips_the_archive_table(spark, sf001, tmp_dir):
     archive_files.write_archive_files(text, tmp_dir).collect()
     back = csv_files.scan_archive(spark, tmp_dir)
     assert back.exceptAll(text).count() == 0 and text.exceptAll(back).count() == 0
+
+
+def test_play_store_spreads_a_day_over_several_files_without_changing_rows(spark, data_dir, tmp_dir):
+    import glob
+
+    small = str(data_dir / "sf0.001")
+    plays = read_table(spark, small, "play_log")
+    stores.init_play_store(plays, f"{tmp_dir}/plays", files_per_day=3)
+    back = stores.read_play_store(spark, f"{tmp_dir}/plays")
+    assert back.exceptAll(plays).count() == 0 and plays.exceptAll(back).count() == 0
+    per_day = [len(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{tmp_dir}/plays/play_day=*")]
+    assert max(per_day) <= 3 and max(per_day) > 1

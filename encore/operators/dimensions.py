@@ -141,15 +141,28 @@ def saved_library_changes(saved_pages: DataFrame, items: DataFrame) -> DataFrame
 
 
 def saved_track_plays(saved: DataFrame, plays: DataFrame) -> DataFrame:
-    """Per saved track: all plays of it by that listener, plays since it was saved, and its last play."""
+    """Per saved track: all plays of it by that listener, plays since it was saved, and its last play.
+
+    Plays are inner-joined to the saved tracks (the small side) and reduced to one row per track
+    before the counts are attached back to every saved track, so a heavily played track is
+    never carried whole through an outer join.
+    """
     keys = ["listener_id", "track_id"]
-    wanted = saved.select(*keys)
-    # Only plays of saved tracks take part; the saved side is the small one in the semi join.
-    p = plays.filter(F.col("track_id").isNotNull()).select(*keys, "played_at_utc").join(wanted, keys, "left_semi")
-    joined = saved.select(*keys, "added_at_utc").join(p, keys, "left")
-    played = F.col("played_at_utc").isNotNull()
-    return joined.groupBy(*keys, "added_at_utc").agg(
-        F.count_if(played).alias("plays"),
-        F.count_if(played & (F.col("played_at_utc") >= F.col("added_at_utc"))).alias("plays_since_added"),
-        F.max("played_at_utc").alias("last_played_at"),
+    s = saved.select(*keys, "added_at_utc")
+    p = plays.filter(F.col("track_id").isNotNull()).select(*keys, "played_at_utc")
+    counted = (
+        p.join(s, keys, "inner")
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.count_if(F.col("played_at_utc") >= F.col("added_at_utc")).alias("plays_since_added"),
+            F.max("played_at_utc").alias("last_played_at"),
+        )
+    )
+    return s.join(counted, keys, "left").select(
+        *keys,
+        "added_at_utc",
+        F.coalesce("plays", F.lit(0)).cast("bigint").alias("plays"),
+        F.coalesce("plays_since_added", F.lit(0)).cast("bigint").alias("plays_since_added"),
+        "last_played_at",
     )

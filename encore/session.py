@@ -11,8 +11,8 @@ from pyspark.sql import SparkSession
 def get_session(app: str = "encore", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session with the settings the jobs assume (AQE on, UTC session zone, no UI).
 
-    Stored tables are partitioned by day, so on a single machine also lower
-    `spark.sql.sources.parallelPartitionDiscovery.parallelism` to a few tasks per core.
+    Stored tables are partitioned by day, so a local session also lists partition folders with
+    a few tasks per core instead of one task per folder.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -26,6 +26,8 @@ def get_session(app: str = "encore", master: str | None = None, shuffle_partitio
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if master and master.startswith("local"):
+        builder = builder.config("spark.sql.sources.parallelPartitionDiscovery.parallelism", "32")
     return builder.getOrCreate()
 
 

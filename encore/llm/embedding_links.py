@@ -45,7 +45,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(len(ids))
         graph, medoids = build_graph(x, rng)
         sample = rng.choice(len(ids), min(AUDITED, len(ids)), replace=False)
-        there = (x[sample] @ x.T >= LEAST_COSINE).sum()
+        there = (x[sample] @ x.T >= LEAST_COSINE).sum() - len(sample)
         beam = BEAM
         while len(in_range(x, graph, medoids, sample, LEAST_COSINE, beam)[0]) < LEAST_RECALL * there and beam < len(medoids):
             beam *= 4
@@ -55,7 +55,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             q += a
             # A pair that meets in several cells counts in the first of them.
             common = np.where((groups[q][:, :, None] == groups[other][:, None, :]).any(2), groups[q], np.iinfo(np.int64).max).min(1)
-            own = (q != other) & (common == group) & (one_block | (blocks[q] != blocks[other]))
+            own = (common == group) & (one_block | (blocks[q] != blocks[other]))
             q, other = q[own], other[own]
             np.add.at(links, q, weight[other])
             for i in np.unique(q):

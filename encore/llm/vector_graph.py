@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-DEGREE = 24
+DEGREE = 12
 SHARD = 1024
 #: Nodes this much below the range are still expanded, to cross small gaps.
 SLACK = 0.04
@@ -34,11 +34,11 @@ def robust_prune(near: np.ndarray, like: np.ndarray, x: np.ndarray, spread: floa
     return kept
 
 
-def build_graph(x: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Neighbours of each unit vector, and the medoids to start from.
+def build_graph(x: np.ndarray, rng: np.random.Generator) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """Neighbours of each unit vector (where its list begins, and all lists), and the medoids to start from.
 
     Vectors go to their two nearest of some centres. Each such shard has a pruned graph of its own, and a vector's
-    lists from its shards are united.
+    lists from its shards are united. Links lead both ways, so that every vector can be found.
     """
     n = len(x)
     centres = x[rng.choice(n, -(-n // SHARD), replace=False)]
@@ -60,35 +60,45 @@ def build_graph(x: np.ndarray, rng: np.random.Generator) -> tuple[np.ndarray, np
                 for b in range(0, len(part), QUERIES):
                     rows = slice(b, b + QUERIES)
                     lists[part[rows], at[rows]] = robust_prune(part[near[rows]], np.take_along_axis(like[rows], near[rows], 1), x)
-    return lists.reshape(n, -1), np.unique(medoids)
+    source, target = np.repeat(np.arange(n), lists[0].size), lists.ravel()
+    source, target = source[target >= 0], target[target >= 0]
+    edges = np.unique(np.concatenate([source * n + target, target * n + source]))
+    return (np.searchsorted(edges, np.arange(n + 1) * n), edges % n), np.unique(medoids)
 
 
-def in_range(x: np.ndarray, graph: np.ndarray, medoids: np.ndarray, queries: np.ndarray, least: float, beam: int = BEAM) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a place in `queries` and a vector whose similarity is at least `least`, as the graph search finds them.
+def in_range(
+    x: np.ndarray, graph: tuple[np.ndarray, np.ndarray], medoids: np.ndarray, queries: np.ndarray, least: float, beam: int = BEAM
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a place in `queries` and another vector whose similarity is at least `least`, as the graph search finds them.
 
-    From its nearest medoids and its own node, a query first moves greedily to ever closer nodes. Then it expands around all
-    nodes within the range, or just below it, until no new one appears.
+    A query moves greedily from its nearest medoids to ever closer nodes. Around its own node and all others within the
+    range, or just below it, it expands until no new node appears.
     """
-    n_q = len(queries)
-    y = x[queries]
-    seen = np.zeros((n_q, len(x)), bool)
+    first, targets = graph
+    y, near = x[queries], x.astype(np.float32)
     start = medoids[np.argsort(-(y @ x[medoids].T), axis=1)[:, :beam]]
-    q, node = np.repeat(np.arange(n_q), start.shape[1] + 1), np.concatenate([start, queries[:, None]], 1).ravel()
-    found_q, found_x = [], []
-    best = np.full(n_q, -1.0)
+    q, node = np.repeat(np.arange(len(queries)), start.shape[1] + 1), np.concatenate([start, queries[:, None]], 1).ravel()
+    seen, last = np.zeros((len(queries), len(x)), bool), np.zeros((len(queries), len(x)), np.int32)
+    best, y32 = np.full(len(queries), -1, np.float32), y.astype(np.float32)
+    found = []
     while len(q):
-        key = np.unique(q * len(x) + node)
-        q, node = key // len(x), key % len(x)
+        last[q, node] = np.arange(len(q))  # of equal pairs the last one stays
+        once = last[q, node] == np.arange(len(q))
+        q, node = q[once], node[once]
+        seen[q, node] = True
+        like = np.einsum("nd,nd->n", y32[q], near[node])
+        other = node != queries[q]
+        hit = other & (like >= least - 1e-5)
+        found.append((q[hit], node[hit]))
+        before = best[q]
+        np.maximum.at(best, q[other], like[other])
+        go = (like >= least - SLACK) | ((like > before) & (like == best[q]))
+        q, node = q[go], node[go]
+        degree = first[node + 1] - first[node]
+        at = np.arange(degree.sum()) + np.repeat(first[node] - np.cumsum(degree) + degree, degree)
+        q, node = np.repeat(q, degree), targets[at]
         new = ~seen[q, node]
         q, node = q[new], node[new]
-        seen[q, node] = True
-        like = np.einsum("nd,nd->n", y[q], x[node])
-        hit = like >= least
-        found_q.append(q[hit])
-        found_x.append(node[hit])
-        before = best.copy()
-        np.maximum.at(best, q, like)
-        go = (like >= least - SLACK) | (like > before[q])
-        q, node = np.repeat(q[go], graph.shape[1]), graph[node[go]].ravel()
-        q, node = q[node >= 0], node[node >= 0]
-    return np.concatenate(found_q or [np.zeros(0, int)]), np.concatenate(found_x or [np.zeros(0, int)])
+    q, node = (np.concatenate(c) for c in zip(*found, strict=True))
+    sure = np.einsum("nd,nd->n", y[q], x[node]) >= least
+    return q[sure], node[sure]

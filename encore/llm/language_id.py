@@ -24,7 +24,8 @@ MAX_LANGUAGES = 256
 #: Expected number of sampled training texts for each language.
 TEXTS_PER_LANGUAGE = 4000
 UNKNOWN = "und"
-_SLICE_CELLS = 4_000_000
+#: Characters handled at once, fewer if there are many languages.
+SLICE_CHARACTERS = 100_000
 _TIMES = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 
 
@@ -88,7 +89,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = np.array(batch.column(0).to_pylist(), object)
         for language in set(languages):
             total = totals.setdefault(language, np.zeros(1 << BUCKET_BITS, np.int64))
-            for _, buckets, _ in _buckets(list(texts[languages == language]), _SLICE_CELLS):
+            for _, buckets, _ in _buckets(list(texts[languages == language]), SLICE_CHARACTERS):
                 total += np.bincount(buckets, minlength=len(total))
     for language, total in totals.items():
         at = np.flatnonzero(total)
@@ -128,7 +129,7 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str
     texts = [x or "" for x in texts]
     total = np.tile(model.log_prior, (len(texts), 1))
     if model.languages:
-        for at, buckets, counts in _buckets(texts, max(10_000, _SLICE_CELLS // len(model.languages) // 4)):
+        for at, buckets, counts in _buckets(texts, SLICE_CHARACTERS // (1 + len(model.languages) // 16)):
             full = np.flatnonzero(counts)
             if len(full):
                 starts = np.concatenate([[0], np.cumsum(counts)[:-1]])[full]

@@ -98,7 +98,7 @@ def shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     """
     n = len(words.hashes)
     out, left = np.full(n, k, np.uint64), np.repeat(words.first[1:], words.counts) - np.arange(n)
-    for j in range(k):
+    for j in range(min(k, n)):
         out[: n - j] = out[: n - j] * _STEP + words.hashes[j:]
     return mix(out), left >= k
 

@@ -66,21 +66,26 @@ def parse_instant(s: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
-_UTC_TEXT = r"^\d{4}-\d{2}-\d{2}([ ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?|T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z)$"
-_ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+_UTC_TEXT = r"^\d{4}-\d{2}-\d{2}([ ]\d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z)$"
+_ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
+
+
+def _to_micros(s: Column) -> Column:
+    """Leave out the digits of a fraction beyond microseconds."""
+    return F.regexp_replace(s, r"(\.\d{6})\d+", "$1")
 
 
 def parse_utc_text(s: str | Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS[.ffffff]' or 'YYYY-MM-DDTHH:MM:SS[.ffffff]Z' as UTC TIMESTAMP_NTZ, else NULL."""
     s = col_(s)
-    plain = F.regexp_replace(F.regexp_replace(s, "Z$", ""), "T", " ")
+    plain = F.regexp_replace(F.regexp_replace(_to_micros(s), "Z$", ""), "T", " ")
     return F.when(s.rlike(_UTC_TEXT), plain.try_cast("timestamp_ntz"))
 
 
 def parse_iso_z(s: str | Column) -> Column:
     """An ISO-8601 UTC instant ending in 'Z', with or without a fraction, as TIMESTAMP_NTZ, else NULL."""
     s = col_(s)
-    return F.when(s.rlike(_ISO_Z), parse_instant(s))
+    return F.when(s.rlike(_ISO_Z), parse_instant(_to_micros(s)))
 
 
 def epoch_seconds(ts: str | Column) -> Column:

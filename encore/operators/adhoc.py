@@ -29,7 +29,8 @@ def _all_listeners(listeners: DataFrame, per_listener: DataFrame) -> DataFrame:
 
 def contains_term(c: str, term: str):
     """Case-insensitive substring match where '%' and '_' in the term act as wildcards; NULL never matches."""
-    return F.col(c).ilike(f"%{term}%")
+    escaped = term.replace("\\", "\\\\")
+    return F.col(c).ilike(f"%{escaped}%")
 
 
 def date_range(plays: DataFrame, listeners: DataFrame) -> DataFrame:

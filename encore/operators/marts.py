@@ -104,17 +104,21 @@ def localize_genres(genres: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
 def listening_fact(
     plays: DataFrame,
     excluded: DataFrame,
-    genres: DataFrame,
+    genres: DataFrame | None,
     tz: str = DEFAULT_TZ,
     keys: Sequence[str] = LISTENER,
 ) -> DataFrame:
     """One row per unflagged play with local calendar columns, genre and minutes.
 
+    Reports that use no genre pass None for `genres`, which saves the join; the column is then NULL.
+
     Two plays may share a local time when clocks fall back; both stay, keyed by their UTC time.
     """
     kept = exclude_plays(plays, excluded, keys)
-    genre = genres.select("artist_id", "artist_genre")
-    joined = kept.join(genre, "artist_id", "left")
+    if genres is None:
+        joined = kept.withColumn("artist_genre", F.lit(None).cast("string"))
+    else:
+        joined = kept.join(genres.select("artist_id", "artist_genre"), "artist_id", "left")
     local = to_local("played_at_utc", tz)
     staged = joined.withColumn("played_at", local).withColumn("played_date", F.to_date("played_at"))
     return staged.select(

@@ -13,7 +13,7 @@ from encore.functions.time import DEFAULT_TZ
 from encore.operators import adhoc, archive, dimensions, ingest, marts, quality, reports
 from encore.plans import build
 from encore.session import scratch_path
-from encore.sources import csv_files, pages
+from encore.sources import csv_files, pages, storage
 from encore.sources.tables import read_table
 
 START = "2024-11-01"
@@ -31,13 +31,13 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def fact(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, marts_dir: str | None = None) -> DataFrame:
+def fact(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, marts_dir: str | None = None, with_genres: bool = True) -> DataFrame:
     """The listening fact: read from marts written by `listening_fact_build` when `marts_dir` is
     given, else computed from the stored tables (not written)."""
     if marts_dir:
         return build.read_fact(spark, marts_dir)
     return marts.listening_fact(
-        _t(spark, root, "play_log"), _t(spark, root, "excluded_plays"), _t(spark, root, "artist_genres"), tz
+        _t(spark, root, "play_log"), _t(spark, root, "excluded_plays"), _t(spark, root, "artist_genres") if with_genres else None, tz
     )
 
 
@@ -60,15 +60,15 @@ def listening_fact_build(spark: SparkSession, root: str, tz: str = DEFAULT_TZ, o
 
 
 def listening_trends(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
-    return reports.listening_trends(fact(spark, root, marts_dir=marts_dir))
+    return reports.listening_trends(fact(spark, root, marts_dir=marts_dir, with_genres=False))
 
 
 def hour_of_week(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
-    return reports.hour_of_week(fact(spark, root, marts_dir=marts_dir))
+    return reports.hour_of_week(fact(spark, root, marts_dir=marts_dir, with_genres=False))
 
 
 def global_hour_of_week(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
-    return reports.global_hour_of_week(fact(spark, root, marts_dir=marts_dir))
+    return reports.global_hour_of_week(fact(spark, root, marts_dir=marts_dir, with_genres=False))
 
 
 def latest_streak(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
@@ -100,18 +100,18 @@ def yearly_recap(spark: SparkSession, root: str, marts_dir: str | None = None) -
 
 
 def yearly_tracks(spark: SparkSession, root: str, years=YEARS, marts_dir: str | None = None) -> DataFrame:
-    return reports.yearly_tracks(fact(spark, root, marts_dir=marts_dir), years)
+    return reports.yearly_tracks(fact(spark, root, marts_dir=marts_dir, with_genres=False), years)
 
 
 def yearly_playlists(
     spark: SparkSession, root: str, years=YEARS, size: int = 100, marts_dir: str | None = None
 ) -> DataFrame:
-    return reports.playlist_batches(reports.yearly_tracks(fact(spark, root, marts_dir=marts_dir), years), size)
+    return reports.playlist_batches(reports.yearly_tracks(fact(spark, root, marts_dir=marts_dir, with_genres=False), years), size)
 
 
 def approx_daily_minutes_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Per listener: active days with a total, and approximate median and 90th percentile of daily minutes."""
-    days = reports.daily_totals(fact(spark, root)).filter(F.col("total_ms").isNotNull())
+    days = reports.daily_totals(fact(spark, root, with_genres=False)).filter(F.col("total_ms").isNotNull())
     q = F.percentile_approx("total_ms", [0.5, 0.9], accuracy)
     return days.groupBy("listener_id").agg(F.count(F.lit(1)).alias("active_days"), q.alias("q")).select(
         "listener_id",
@@ -125,19 +125,19 @@ def approx_daily_minutes_quantiles(spark: SparkSession, root: str, accuracy: int
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
-    return quality.fact_unique_local_time(fact(spark, root))
+    return quality.fact_unique_local_time(fact(spark, root, with_genres=False))
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
-    return quality.fact_not_null(fact(spark, root))
+    return quality.fact_not_null(fact(spark, root, with_genres=False))
 
 
 def check_not_future(spark: SparkSession, root: str, now: str = NOW, tz: str = DEFAULT_TZ) -> DataFrame:
-    return quality.check_not_future(fact(spark, root, tz), now, tz)
+    return quality.check_not_future(fact(spark, root, tz, with_genres=False), now, tz)
 
 
 def check_positive_duration(spark: SparkSession, root: str) -> DataFrame:
-    return quality.check_positive_duration(fact(spark, root))
+    return quality.check_positive_duration(fact(spark, root, with_genres=False))
 
 
 def quality_gate(
@@ -335,8 +335,9 @@ def saved_tracks_refresh(spark: SparkSession, root: str, target: str | None = No
     """Build the saved-tracks table from each listener's latest snapshot and write it to `target`."""
     from encore.plans import stores
 
+    previous = spark.read.parquet(target) if target and storage.exists(target) else None
     return stores.refresh_saved_tracks(
-        spark, None, _t(spark, root, "saved_pages"), target or scratch_path(spark, "saved_tracks")
+        spark, previous, _t(spark, root, "saved_pages"), target or scratch_path(spark, "saved_tracks")
     ).select("listener_id", "track_id", "song_name", "artist_name", "album_name", "added_at_utc", "last_updated_datetime_utc")
 
 
@@ -361,6 +362,16 @@ def stream_daily_plays(spark: SparkSession, root: str, work: str | None = None)
     return streams.latest_counts(spark, f"{base}/counts")
 
 
+def stream_play_quarantine(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Read the landed play pages as a stream and return those that cannot be loaded, with reason and batch."""
+    from encore.streaming import ingest as streams
+
+    base = work or scratch_path(spark, "page-quarantine")
+    landed = streams.read_landed_pages(spark, root, "parquet", glob="play_pages.parquet")
+    streams.start_page_quarantine(landed, f"{base}/quarantine", f"{base}/checkpoint").awaitTermination()
+    return streams.read_quarantine(spark, f"{base}/quarantine")
+
+
 def stream_artist_lookups(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Run the live queue of artists missing from the dimension and return its final summary."""
     from encore.streaming import ingest as streams

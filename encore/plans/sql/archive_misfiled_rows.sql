@@ -1,7 +1,7 @@
 -- Archive rows filed under another day than their play, else repeats of an earlier copy of the play.
 WITH typed AS (
     SELECT file_path, line_no, listener_id,
-        CASE WHEN regexp_matches(played_at_utc, '^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?|T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z)$')
+        CASE WHEN regexp_matches(played_at_utc, '^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z)$')
              THEN TRY_CAST(replace(replace(played_at_utc, 'Z', ''), 'T', ' ') AS TIMESTAMP) END AS played_at_utc
     FROM play_archive
 ),

@@ -10,7 +10,7 @@ items AS (
     FROM (SELECT *, unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS i FROM pages)
 ),
 fields AS (
-    SELECT *, json_extract_string(item, '$.played_at') AS played_at_text
+    SELECT *, regexp_replace(json_extract_string(item, '$.played_at'), '(\.\d{6})\d+', '\1') AS played_at_text
     FROM items
     WHERE coalesce(json_type(item, '$.track'), 'NULL') <> 'NULL'
 )
@@ -31,5 +31,5 @@ SELECT
     page_no,
     item_pos
 FROM fields
-WHERE regexp_matches(played_at_text, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$')
+WHERE regexp_matches(played_at_text, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$')
   AND TRY_CAST(replace(replace(played_at_text, 'T', ' '), 'Z', '') AS TIMESTAMP) IS NOT NULL

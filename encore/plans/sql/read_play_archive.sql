@@ -1,7 +1,7 @@
 -- Archive text rows typed leniently: two time layouts, durations rounded half away from zero, empty text as NULL.
 WITH t AS (
     SELECT *,
-        CASE WHEN regexp_matches(played_at_utc, '^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d{1,6})?|T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z)$')
+        CASE WHEN regexp_matches(played_at_utc, '^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z)$')
              THEN TRY_CAST(replace(replace(played_at_utc, 'Z', ''), 'T', ' ') AS TIMESTAMP) END AS ts
     FROM play_archive
 )

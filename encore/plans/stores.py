@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from encore.operators import archive, dimensions, ingest
 from encore.schemas import PLAYS
 from encore.session import scratch_path
-from encore.sources import archive_files, csv_files
+from encore.sources import archive_files, csv_files, storage
 from encore.sources.layout import cluster_by_day
 
 PLAY_DAY = "play_day"
@@ -84,8 +84,6 @@ def read_play_store(spark: SparkSession, path: str) -> DataFrame:
 
 def read_days(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
     """Stored rows of the given days only, listing just those partition folders (not the whole table)."""
-    from encore.sources import storage
-
     folders = [f"{path.rstrip('/')}/{PLAY_DAY}={d}" for d in sorted(days)]
     present = [f for f in folders if storage.exists(f)]
     if not present:
@@ -93,18 +91,24 @@ def read_days(spark: SparkSession, path: str, days: list[str]) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).option("basePath", path).parquet(*present)
 
 
-def upsert_play_store(spark: SparkSession, path: str, incoming: DataFrame) -> None:
+def upsert_play_store(spark: SparkSession, path: str, incoming: DataFrame, staging: str | None = None) -> None:
     """Upsert winning incoming plays (one per key) into the play table at `path`.
 
     Only partitions of days present in the batch are read and rewritten: the distinct days are
     fetched (a handful of partition values, bounded by the calendar span of one batch, never
     data rows) and become a partition filter on the scan.
+
+    A load that may be stopped and run again names its own `staging` folder: the merged days are
+    computed there once, and a second run only publishes them.
     """
+    staging = staging or scratch_path(spark, "play-upsert")
+    if storage.exists(f"{staging}/_SUCCESS"):
+        _write_days(spark.read.schema(STORE_SCHEMA).parquet(staging), path, "overwrite", dynamic=True)
+        return
     stored = read_days(spark, path, days_of(incoming)).drop(PLAY_DAY)
     merged = ingest.merged_rows(stored, incoming)
     untouched_in_days = stored.join(incoming.select(*ingest.PLAY_KEY), ingest.PLAY_KEY, "left_anti")
-    staging = scratch_path(spark, "play-upsert")
-    _with_day(merged.unionByName(untouched_in_days)).write.partitionBy(PLAY_DAY).parquet(staging)
+    _with_day(merged.unionByName(untouched_in_days)).write.mode("overwrite").partitionBy(PLAY_DAY).parquet(staging)
     _write_days(spark.read.schema(STORE_SCHEMA).parquet(staging), path, "overwrite", dynamic=True)
 
 
@@ -123,28 +127,28 @@ def validate_key(df: DataFrame, key: list[str]) -> None:
         raise KeyViolation(f"NULL or repeated key {key}")
 
 
-def replace_table(spark: SparkSession, df: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Check the key, stage the rows, then replace the table at `path` as a whole.
+def replace_table(spark: SparkSession, df: DataFrame, path: str, key: list[str], staging: str | None = None) -> DataFrame:
+    """Stage the rows, check their key, then replace the table at `path` as a whole.
 
     Staging first makes it safe for `df` to read the table it replaces. Returns the table as
     read back from `path`.
     """
-    validate_key(df, key)
-    staging = scratch_path(spark, "replace")
-    df.write.parquet(staging)
+    staging = staging or scratch_path(spark, "replace")
+    df.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
+    validate_key(staged, key)
     staged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def refresh_artist_genres(
-    spark: SparkSession, current: DataFrame, artist_pages: DataFrame, now: dt.datetime | str, target: str
+    spark: SparkSession, current: DataFrame, artist_pages: DataFrame, now: dt.datetime | str, target: str, staging: str | None = None
 ) -> DataFrame:
     """Merge fetched artist lookups into the dimension (stored rows win) and replace it at `target`."""
     from encore.sources.pages import flatten_artists
 
     merged = dimensions.merge_artist_genres(current, flatten_artists(artist_pages), now)
-    return replace_table(spark, merged, target, ["artist_id"])
+    return replace_table(spark, merged, target, ["artist_id"], staging)
 
 
 def refresh_saved_tracks(

@@ -164,7 +164,7 @@ def read_play_archive(spark: SparkSession, root: str) -> DataFrame:
 ARCHIVE_WRITE_COLUMNS = ["listener_id", *PLAY_COLUMNS]
 
 
-def write_play_archive(plays: DataFrame, root: str) -> None:
+def write_play_archive(plays: DataFrame, root: str, mode: str = "append") -> None:
     """Append plays to the archive, one folder per UTC year, month and day of the play.
 
     Each play lands only under its own day; existing files are never rewritten. Rows are
@@ -181,7 +181,7 @@ def write_play_archive(plays: DataFrame, root: str) -> None:
         cluster_by_day(staged, "year", "month", "day")
         .write.options(**WRITE_OPTIONS)
         .partitionBy("year", "month", "day")
-        .mode("append")
+        .mode(mode)
         .csv(root)
     )
 

@@ -33,6 +33,17 @@ FLAT_PLAY_COLUMNS = [
 ]
 
 
+def parse_object(body: Column, fields: str | None = None) -> Column:
+    """A body that is one complete JSON object, with the given fields or as text, else NULL.
+
+    Spark's parser stops after the first value. So the body is read as an array with an empty object after it:
+    both are found only if nothing else stands between them.
+    """
+    element = f"struct<{fields}>" if fields else "string"
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{element}>")
+    return F.when(F.size(parts) == 2, F.get(parts, 0))
+
+
 def flatten_plays(pages: DataFrame) -> DataFrame:
     """One typed play per item of each recently-played page row.
 
@@ -43,7 +54,7 @@ def flatten_plays(pages: DataFrame) -> DataFrame:
         "listener_id",
         "page_no",
         parse_instant(F.col("fetched_at_utc")).alias("fetched_at"),
-        F.from_json("body", PLAYED_PAGE_BODY).alias("j"),
+        parse_object(F.col("body"), PLAYED_PAGE_BODY).alias("j"),
     )
     items = parsed.select(
         "listener_id", "page_no", "fetched_at", F.posexplode("j.items").alias("item_pos", "item")
@@ -77,7 +88,7 @@ def flatten_artists(pages: DataFrame) -> DataFrame:
         "page_no",
         "fetched_at_utc",
         parse_instant(F.col("fetched_at_utc")).alias("fetched_at"),
-        F.from_json("body", ARTIST_BODY).alias("j"),
+        parse_object(F.col("body"), ARTIST_BODY).alias("j"),
     )
     return parsed.filter(F.col("j.id").isNotNull()).select(
         "listener_id",
@@ -96,7 +107,7 @@ def flatten_saved_items(pages: DataFrame) -> DataFrame:
         "listener_id",
         "fetched_at_utc",
         "page_no",
-        F.from_json("body", SAVED_PAGE_BODY).alias("j"),
+        parse_object(F.col("body"), SAVED_PAGE_BODY).alias("j"),
     )
     items = parsed.select(
         "listener_id", "fetched_at_utc", "page_no", F.posexplode("j.items").alias("item_pos", "item")
@@ -117,7 +128,7 @@ def flatten_saved_items(pages: DataFrame) -> DataFrame:
 
 def page_problem(body: Column, required_field: str) -> Column:
     """'unparseable', 'error' or 'missing_field' for a page body that cannot be loaded, else NULL."""
-    keys = F.json_object_keys(body)
+    keys = F.when(parse_object(body).isNotNull(), F.json_object_keys(body))
     field = F.get_json_object(body, f"$.{required_field}")
     if required_field == "items":
         missing = F.json_array_length(field).isNull()

@@ -111,3 +111,40 @@ def test_hourly_ingest_over_split_and_replayed_pages_equals_one_batch_upsert(spa
     assert got.exceptAll(expected).count() == 0
     marts = spark.read.parquet(f"{tmp_dir}/marts/fct_listening_activity")
     assert marts.count() > 0
+
+
+def _load_args(spark, small, base):
+    store, genres = f"{base}/plays", f"{base}/genres"
+    stores.init_play_store(read_table(spark, small, "play_log").filter("played_at_utc >= '2024-12-18'"), store)
+    read_table(spark, small, "artist_genres").write.parquet(genres)
+    return dict(
+        store=store, archive_root=f"{base}/archive", genres_path=genres, artist_pages=read_table(spark, small, "artist_pages"),
+        excluded=read_table(spark, small, "excluded_plays"), marts_dir=f"{base}/marts", quarantine_path=f"{base}/quarantine",
+        work_dir=f"{base}/work", as_of="2024-12-18",
+    )
+
+
+def _tables(spark, base):
+    names = ["plays", "genres", "marts/fct_listening_activity", "marts/daily_totals", "marts/fct_listening_activity_trends"]
+    found = {n: sorted(map(repr, spark.read.parquet(f"{base}/{n}").collect())) for n in names}
+    return found | {"archive": spark.read.csv(f"{base}/archive", header=True, multiLine=True, escape='"').count()}
+
+
+@pytest.mark.parametrize("step", ["stores.upsert_play_store", "stores.refresh_artist_genres", "build._write_daily", "build._write_trends"])
+def test_a_stopped_batch_leaves_the_same_tables_when_run_again(spark, small, tmp_dir, monkeypatch, step):
+    batch = read_table(spark, small, "play_pages").filter("fetched_at_utc BETWEEN '2024-12-19' AND '2024-12-21'")
+    whole, stopped = _load_args(spark, small, f"{tmp_dir}/a"), _load_args(spark, small, f"{tmp_dir}/b")
+    streams.ingest_batch(spark, batch, 0, **whole)
+    module, name = step.split(".")
+    module, real = getattr(streams, module), getattr(getattr(streams, module), name)
+
+    def stop(*args, **kwargs):
+        real(*args, **kwargs)
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(module, name, stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        streams.ingest_batch(spark, batch, 0, **stopped)
+    monkeypatch.setattr(module, name, real)
+    streams.ingest_batch(spark, batch, 0, **stopped)
+    assert _tables(spark, f"{tmp_dir}/a") == _tables(spark, f"{tmp_dir}/b")

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.sieve import build_sieve, may_occur
-from encore.llm.staging import stage
+from encore.llm.staging import prepare_workers, stage
 from encore.llm.words import ALPHANUMERIC, Words, shingles, split_words, text_slices
-from encore.session import ship_package
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -108,7 +107,7 @@ def contaminated_words(
     rows are scanned each; other columns are ignored. Without a benchmark nothing is hit.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     items = benchmark.select(F.col(item_id).cast("string").alias("item_id"), F.col(item_text).alias("text")).dropna(subset=["item_id"])
     windows = stage(items.mapInArrow(_item_windows, "item_id string, window long, size int, grams array<long>").distinct(), "windows")
     sieve = build_sieve(windows.select(F.explode("grams").alias("gram")), "gram")

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
 from encore.llm.pair_cells import Forest, cells, spread_to_cells
-from encore.llm.staging import stage
+from encore.llm.staging import prepare_workers, stage
 from encore.llm.vector_graph import BEAM, QUERIES, build_graph, in_range
-from encore.session import ship_package
 
 LEAST_COSINE = 0.98
 #: Vectors around a pivot, on average; pivots in all; pivots that a vector goes to.
@@ -80,7 +79,7 @@ def linked_embeddings(vectors: DataFrame, id: str = "vec_id", embedding: str = "
     label's are compared among themselves. Other rows with the same id count as other vectors; other columns are ignored.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = vectors.select(F.col(id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"), F.col(label).alias("label"))
     finite = F.forall("embedding", lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists("embedding", lambda v: v != 0)
     usable = F.coalesce(finite & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))

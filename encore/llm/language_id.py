@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.session import ship_package
+from encore.llm.staging import prepare_workers
 
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 15
@@ -106,7 +106,7 @@ def fit_language_model(
     Without labelled rows the model knows no language and every text is `und`.
     """
     spark = labelled.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     rows = labelled.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(language).alias("language")).dropna(subset=["text", "language"])
     sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().orderBy("language").limit(MAX_LANGUAGES + 1).collect()}
     if len(sizes) > MAX_LANGUAGES:
@@ -148,7 +148,7 @@ def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Colu
     `lang_pred` is a learned language, or `und` with score 0 where the text is null or has no letter. Ties go
     to the alphabetically first language.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

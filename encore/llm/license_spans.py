@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.sieve import build_sieve, may_occur
-from encore.llm.staging import stage
+from encore.llm.staging import prepare_workers, stage
 from encore.llm.words import ALPHANUMERIC, shingles, split_words, text_slices
-from encore.session import ship_package
 
 GRAM_WORDS = 4
 #: Neighbouring diagonals differ by at most so many words and follow within so many.
@@ -72,7 +71,7 @@ def license_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> tu
     0.6. Repeated rows are scanned each; other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     places = spark.createDataFrame(template_places(), "template int, label string, phrase boolean, n_grams int, k int, gram long, at int")
     sieve, sizes = build_sieve(places, "gram"), sorted({r["k"] for r in places.select("k").distinct().collect()})
 

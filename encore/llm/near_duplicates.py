@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from encore.llm.components import connected_components
 from encore.llm.pair_cells import Forest, cells, spread_to_cells
 from encore.llm.sieve import build_sieve, may_occur
-from encore.llm.staging import stage
+from encore.llm.staging import prepare_workers, stage
 from encore.llm.words import NOT_BLANK, Words, mix, shingle_sets, split_words, text_slices
-from encore.session import ship_package
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -181,7 +180,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     Rows that repeat an id are each judged by their own text. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     schema = "doc_id long, n_shingles long, set_id long, bands array<long>, signature binary"
     prints = stage(texts.mapInArrow(_fingerprints, schema), "fingerprints")

@@ -20,9 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.staging import stage
+from encore.llm.staging import prepare_workers, stage
 from encore.llm.tokens import encoding, read_tokenizer, token_ids
-from encore.session import ship_package
 
 SEQUENCE_TOKENS = 2048
 #: Three-length patterns kept for each longest length, those of the most frequent partners.
@@ -136,7 +135,7 @@ def pack_by_patterns(
     they occur; equal lengths go in the order of the input's partitions. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

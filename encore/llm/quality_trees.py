@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm.staging import prepare_workers
 from encore.llm.words import ALPHANUMERIC, NOT_BLANK, shingle_sets, split_words, text_slices
-from encore.session import ship_package
 
 #: Expected number of labelled documents that the trees are fitted on, at most.
 TRAINING_ROWS = 50_000
@@ -60,7 +60,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def document_statistics(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """`doc_id` and an array of `STATISTICS` for each row; null texts count as empty, other columns are ignored."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(_measure, "doc_id long, statistics array<double>")
 
 

@@ -16,8 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.staging import stage
-from encore.session import ship_package
+from encore.llm.staging import prepare_workers, stage
 
 SCOPE = 300
 KINDS = ("assign", "access", "hex", "key", "login", "endpoint")
@@ -80,7 +79,7 @@ def secret_spans(docs: DataFrame, id: str = "doc_id", text: str = "text", scope:
     Weak parts that overlap a plain span are left out. Null and empty texts have no spans. Repeated rows are scanned
     each; other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     scanned = texts.mapInArrow(_scan, "doc_id long, parts array<struct<start: long, kind: int, end: long>>")
     scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()), "secret-parts")

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.staging import prepare_workers
 from encore.llm.tokens import encoding, read_tokenizer, token_ids
-from encore.session import ship_package
 
 SEQUENCE_TOKENS = 2048
 #: Tokens packed at once: about 2,000 sequences, 16 MB of ids with their positions.
@@ -117,7 +117,7 @@ def pack_token_blocks(
     table gives no rows. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer))
     schema = pa.schema(
         [

@@ -137,22 +137,26 @@ def latest_streak(fact: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
 def most_listened(fact: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Per song (name, artist name, link): plays, last date, least album and genre, and its artist's plays.
 
-    The song's artist is its greatest artist_id; songs whose ids are all NULL drop out in the
-    inner join. Each aggregate may come from a different row.
+    The song's artist is its greatest artist_id; songs whose ids are all NULL are left out. Each
+    aggregate may come from a different row. Plays are read once and reduced to one row per song
+    and artist id, from which both counts follow.
     """
-    songs = fact.groupBy(*keys, "song_name", "artist_name", "song_link").agg(
+    song = ["song_name", "artist_name", "song_link"]
+    per_id = fact.groupBy(*keys, *song, "artist_id").agg(
         F.min("album_name").alias("album_name"),
         F.min("artist_genre").alias("artist_genre"),
-        F.count(F.lit(1)).alias("times_song_listened"),
-        F.max("played_date").alias("song_last_listened_date"),
-        F.max("artist_id").alias("artist_id"),
+        F.count(F.lit(1)).alias("plays"),
+        F.max("played_date").alias("last_date"),
     )
-    artists = (
-        fact.filter(F.col("artist_id").isNotNull())
-        .groupBy(*keys, "artist_id")
-        .agg(F.count(F.lit(1)).alias("times_artist_listened"))
+    of_artist = F.sum("plays").over(Window.partitionBy(*keys, "artist_id"))
+    songs = per_id.withColumn("artist", F.struct("artist_id", of_artist.alias("plays"))).groupBy(*keys, *song).agg(
+        F.min("album_name").alias("album_name"),
+        F.min("artist_genre").alias("artist_genre"),
+        F.sum("plays").alias("times_song_listened"),
+        F.max("last_date").alias("song_last_listened_date"),
+        F.max("artist").alias("artist"),
     )
-    return songs.join(artists, [*keys, "artist_id"], "inner").select(
+    return songs.filter("artist.artist_id IS NOT NULL").select(
         *keys,
         "song_name",
         "artist_name",
@@ -160,7 +164,7 @@ def most_listened(fact: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
         "artist_genre",
         "song_link",
         "times_song_listened",
-        "times_artist_listened",
+        F.col("artist.plays").alias("times_artist_listened"),
         "song_last_listened_date",
     )
 
@@ -170,37 +174,38 @@ def new_discoveries(fact: DataFrame, as_of: dt.date | str, keys: Sequence[str] =
 
     Earlier history counts as the past, however old. A NULL artist id always looks new, with a
     count of 0. The bucket is the last play time when it falls in as_of's Monday-to-Sunday week,
-    else 00:00 on the Sunday that ends the week of the last play.
+    else 00:00 on the Sunday that ends the week of the last play. Plays are read once and reduced
+    to one row per artist id and name.
     """
     as_of_col = F.lit(str(as_of)).cast("date")
     month_start = F.trunc(as_of_col, "month")
-    month_end = F.last_day(as_of_col)
-    current = fact.filter((F.col("played_date") >= month_start) & (F.col("played_date") <= month_end))
-    past_ids = (
-        fact.filter((F.col("played_date") < month_start) & F.col("artist_id").isNotNull())
-        .select(*keys, "artist_id")
-        .distinct()
+    this_month = F.col("played_date") >= month_start
+    names = fact.filter(F.col("played_date") <= F.last_day(as_of_col)).groupBy(*keys, "artist_id", "artist_name").agg(
+        F.min("played_date").alias("first_date"),
+        F.count(F.when(this_month, F.col("artist_id"))).alias("plays"),
+        F.max("played_date").alias("last_date"),
+        F.max(F.when(this_month, F.col("played_at"))).alias("last_time"),
     )
-    fresh = current.join(past_ids, [*keys, "artist_id"], "left_anti")
-    per_id = fresh.groupBy(*keys, "artist_id").agg(
-        F.count("artist_id").alias("times_listened"),
-        F.max("played_at").alias("last_listened_time"),
-    )
-    names = fresh.select(*keys, "artist_name", "artist_id").distinct()
-    joined = names.alias("n").join(
-        per_id.alias("p"),
-        [F.col(f"n.{k}") == F.col(f"p.{k}") for k in keys] + [F.col("n.artist_id").eqNullSafe(F.col("p.artist_id"))],
-        "inner",
+    artist = Window.partitionBy(*keys, "artist_id")
+    totals = names.select(
+        *keys,
+        "artist_id",
+        "artist_name",
+        "last_date",
+        F.min("first_date").over(artist).alias("first_date"),
+        F.sum("plays").over(artist).alias("times_listened"),
+        F.max("last_time").over(artist).alias("last_listened_time"),
     )
+    is_new = F.col("artist_id").isNull() | (F.col("first_date") >= month_start)
     this_monday = midnight(monday_of(as_of_col))
-    last = F.col("p.last_listened_time")
+    last = F.col("last_listened_time")
     week_end_sunday = F.date_add(monday_of(F.to_date(last)), 6)
-    return joined.select(
-        *[F.col(f"n.{k}").alias(k) for k in keys],
-        F.col("n.artist_name").alias("artist_name"),
-        F.col("n.artist_id").alias("artist_id"),
-        F.col("p.times_listened").alias("times_listened"),
-        last.alias("last_listened_time"),
+    return totals.filter(is_new & (F.col("last_date") >= month_start)).select(
+        *keys,
+        "artist_name",
+        "artist_id",
+        "times_listened",
+        "last_listened_time",
         F.when(last >= this_monday, last).otherwise(midnight(week_end_sunday)).alias("current_week"),
     )
 

@@ -44,8 +44,7 @@ def _write_by_day(df: DataFrame, path: str, dynamic: bool) -> None:
 
 def _write_daily(totals: DataFrame, path: str, dynamic: bool) -> None:
     staged = totals.withColumn(MONTH, F.date_format("played_date", "yyyy-MM"))
-    n = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = staged.repartition(n, MONTH).write.partitionBy(MONTH)
+    writer = staged.hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)

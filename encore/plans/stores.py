@@ -48,7 +48,7 @@ def _with_day(plays: DataFrame) -> DataFrame:
 
 
 def _write_days(df: DataFrame, path: str, mode: str, files_per_day: int | None = None, dynamic: bool = False) -> None:
-    """Write rows with their day column, clustered so each day gets about `files_per_day` files."""
+    """Write rows with their day column, clustered by day (see `layout.cluster_by_day`)."""
     writer = cluster_by_day(df, PLAY_DAY, files_per_day=files_per_day).write
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -73,7 +73,7 @@ def days_of(plays: DataFrame) -> list[str]:
 def init_play_store(plays: DataFrame, path: str, files_per_day: int | None = None) -> None:
     """Create the play table at `path` from stored plays (for example an export of an existing table).
 
-    Raise `files_per_day` when one day of plays is more than a task should write.
+    `files_per_day` fixes how many files a day gets; by default its size decides.
     """
     _write_days(_with_day(plays), path, "errorifexists", files_per_day)
 

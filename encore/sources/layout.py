@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FILES_PER_DAY_CONF = "spark.encore.filesPerDay"
 
 
-def cluster_by_day(df: DataFrame, *day_cols: str | Column, files_per_day: int | None = None) -> DataFrame:
-    """Cluster rows so each day is written by `files_per_day` tasks (one file each).
+def cluster_by_day(df: DataFrame, *day_cols: str, files_per_day: int | None = None) -> DataFrame:
+    """Bring the rows of a day together, so that few files are written for it.
 
-    The count defaults to the session setting `spark.encore.filesPerDay` (1 when unset); raise
-    it with the data so one day's plays, however concentrated, are spread over several tasks.
-    Rows are spread by a hash of the play key, which is deterministic, so a retried task writes
-    the same rows. The number of shuffle partitions is given explicitly so adaptive execution
-    does not merge the write into a few tasks.
+    Adaptive execution sizes the tasks: small days share one, and a day that is more than a task
+    should write is split over several. `files_per_day`, or the session setting
+    `spark.encore.filesPerDay`, asks for a fixed number of files instead. Rows are then spread by a
+    hash of the play key, which is deterministic, so a retried task writes the same rows.
     """
     spark = df.sparkSession
-    k = files_per_day or int(spark.conf.get(FILES_PER_DAY_CONF, "1"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if k <= 1:
-        return df.repartition(n, *day_cols)
+    k = files_per_day or int(spark.conf.get(FILES_PER_DAY_CONF, "0"))
+    if not k:
+        return df.hint("rebalance", *map(F.col, day_cols))
     salt = F.pmod(F.xxhash64("listener_id", "played_at_utc"), F.lit(k))
-    return df.repartition(max(n, k), *day_cols, salt)
+    return df.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), k), *day_cols, salt)

@@ -55,3 +55,9 @@ def test_fact_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.hour_of_week(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "play_log" in line][0]
     assert "song_name" not in scan and "album_art_link" not in scan
+
+
+@pytest.mark.parametrize("name", ["most_listened", "new_discoveries"])
+def test_plays_are_read_once(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "play_log" in line]) == 1

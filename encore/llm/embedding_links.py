@@ -1,8 +1,8 @@
-"""Near-duplicate embeddings with equal labels, by search in flat neighbour graphs.
+"""Near-duplicate embeddings with equal labels, by comparison in cells.
 
 Equal vectors are one class. The vectors of a label are dealt to cells around pivots, each to its two nearest, so that
-close vectors meet. A task builds a neighbour graph over a cell, searches it from every vector, and checks what it
-finds in double precision. It also compares some vectors with the whole cell, and searches wider if too few were found.
+close vectors meet. A task compares all vectors of a cell in double precision, some rows at a time: a matrix product over
+a cell costs little, and unlike a search in a neighbour graph it misses no pair between dense groups.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from encore.llm.components import connected_components
 from encore.llm.pair_cells import Forest, cells, spread_to_cells
 from encore.llm.staging import prepare_workers, stage
-from encore.llm.vector_graph import BEAM, QUERIES, build_graph, in_range
 
 LEAST_COSINE = 0.98
 #: Vectors around a pivot, on average; pivots in all; pivots that a vector goes to.
 PIVOT_VECTORS, MAX_PIVOTS, OVERLAP = 3000, 8192, 2
 BLOCK_VECTORS = 4096
-AUDITED, LEAST_RECALL = 32, 0.98
+#: Vectors compared with their cell at a time.
+QUERIES = 256
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -41,22 +41,17 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         groups = np.stack(cell["groups"].combine_chunks().to_numpy(zero_copy_only=False))
         x, group, one_block = _matrix(cell["embedding"]), cell["group"][0].as_py(), cell["cell_a"][0] == cell["cell_b"][0]
-        rng = np.random.default_rng(len(ids))
-        graph, medoids = build_graph(x, rng)
-        sample = rng.choice(len(ids), min(AUDITED, len(ids)), replace=False)
-        there = (x[sample] @ x.T >= LEAST_COSINE).sum() - len(sample)
-        beam = BEAM
-        while len(in_range(x, graph, medoids, sample, LEAST_COSINE, beam)[0]) < LEAST_RECALL * there and beam < len(medoids):
-            beam *= 4
         links, forest = np.zeros(len(ids), np.int64), Forest(blocks, True)
         for a in range(0, len(ids), QUERIES):
-            q, other = in_range(x, graph, medoids, np.arange(a, min(a + QUERIES, len(ids))), LEAST_COSINE, beam)
-            q += a
+            near = np.triu(x[a : a + QUERIES] @ x[a:].T >= LEAST_COSINE, 1)
+            q, other = np.nonzero(near)
+            q, other = q + a, other + a
             # A pair that meets in several cells counts in the first of them.
             common = np.where((groups[q][:, :, None] == groups[other][:, None, :]).any(2), groups[q], np.iinfo(np.int64).max).min(1)
             own = (common == group) & (one_block | (blocks[q] != blocks[other]))
             q, other = q[own], other[own]
             np.add.at(links, q, weight[other])
+            np.add.at(links, other, weight[q])
             for i in np.unique(q):
                 partners = other[q == i]
                 partners = partners[forest.root[partners] != forest.root[i]]

@@ -136,6 +136,15 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i].kept and not got[i].n_links for i in (150, 151, 152, 153))
 
 
+def test_links_between_two_dense_groups_are_found(spark):
+    rng = np.random.default_rng(5)
+    axes = np.eye(64)
+    centres = np.repeat([axes[0], 0.985 * axes[0] + np.sqrt(1 - 0.985**2) * axes[1]], 40, axis=0)
+    x = np.concatenate([centres + rng.normal(size=(80, 64)) * 1e-4, rng.normal(size=(1900, 64))])
+    got = linked_embeddings(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in got if r.vec_id < 80} == {(79, 0)}
+
+
 def test_trees_learn_and_survive_one_class():
     x = np.random.default_rng(4).random((2000, 3))
     label = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)

@@ -1,8 +1,9 @@
 """Near-duplicate embeddings with equal labels, by comparison in cells.
 
-Equal vectors are one class. The vectors of a label are dealt to cells around pivots, each to its two nearest, so that
-close vectors meet. A task compares all vectors of a cell in double precision, some rows at a time: a matrix product over
-a cell costs little, and unlike a search in a neighbour graph it misses no pair between dense groups.
+Equal vectors are one class. Each vector of a label belongs to the cell of its nearest pivot, and also visits the later
+cells that may hold a vector within the range, so that every pair to be linked meets in exactly one cell. A task compares
+a cell's vectors in double precision, some rows at a time: a matrix product over a cell costs little, and unlike a
+search in a neighbour graph it misses no pair between dense groups.
 """
 
 from __future__ import annotations
@@ -16,13 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.components import connected_components
-from encore.llm.pair_cells import Forest, cells, spread_to_cells
+from encore.llm.pair_cells import CELL_KEYS, Forest, cells
 from encore.llm.staging import prepare_workers, stage
 
 LEAST_COSINE = 0.98
-#: Vectors around a pivot, on average; pivots in all; pivots that a vector goes to.
-PIVOT_VECTORS, MAX_PIVOTS, OVERLAP = 3000, 8192, 2
-BLOCK_VECTORS = 4096
+#: Vectors around a pivot, on average; pivots in all; vectors of a cell that one task compares with as many others.
+PIVOT_VECTORS, MAX_PIVOTS, BLOCK_VECTORS = 8192, 8192, 8192
 #: Vectors compared with their cell at a time.
 QUERIES = 256
 
@@ -34,29 +34,50 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return x / np.sqrt((x * x).sum(1, keepdims=True))
 
 
+def pivot_cells(x: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest pivot of each unit vector, and which later pivots it must visit to meet all vectors within the range.
+
+    A vector whose nearest pivot is q lies on q's side of the plane between q and any pivot p. From p's side, only
+    vectors within the range of that plane can be linked to it.
+    """
+    like = x @ pivots.T
+    home = like.argmax(1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * pivots[home] @ pivots.T))
+    reach = np.sqrt(1 - LEAST_COSINE**2) * apart + 1e-6
+    return home, (like.max(1, keepdims=True) - like <= reach) & (np.arange(len(pivots)) > home[:, None])
+
+
+def _deal(members: DataFrame) -> DataFrame:
+    """Cut each group's own vectors and its visitors into blocks, and bring each two blocks together unless both are visitors."""
+    sizes = members.groupBy("group").agg(*[F.ceil(F.count(F.when(c, 1)) / BLOCK_VECTORS).cast("int").alias(n) for c, n in ((F.col("own"), "homes"), (~F.col("own"), "visits"))])
+    dealt = members.join(sizes.filter("homes > 0"), "group")
+    hashed = F.xxhash64("id")
+    block = F.when(F.col("own"), F.pmod(hashed, F.col("homes"))).otherwise(F.col("homes") + F.pmod(hashed, F.greatest("visits", F.lit(1))))
+    last = F.col("homes") - 1 + F.when(F.col("own"), F.col("visits")).otherwise(0)
+    dealt = dealt.withColumns({"block": block.cast("int"), "with": F.explode(F.sequence(F.lit(0), last))})
+    dealt = dealt.withColumns({"cell_a": F.least("block", "with"), "cell_b": F.greatest("block", "with")}).drop("with", "homes", "visits", "own")
+    return dealt.repartition(*CELL_KEYS).sortWithinPartitions(*CELL_KEYS)
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cell in cells(batches):
         ids, blocks, weight = (cell[c].to_numpy() for c in ("id", "block", "copies"))
-        if len(ids) < 2:
-            continue
-        groups = np.stack(cell["groups"].combine_chunks().to_numpy(zero_copy_only=False))
-        x, group, one_block = _matrix(cell["embedding"]), cell["group"][0].as_py(), cell["cell_a"][0] == cell["cell_b"][0]
-        links, forest = np.zeros(len(ids), np.int64), Forest(blocks, True)
-        for a in range(0, len(ids), QUERIES):
-            near = np.triu(x[a : a + QUERIES] @ x[a:].T >= LEAST_COSINE, 1)
+        x, one_block = _matrix(cell["embedding"]), cell["cell_a"][0] == cell["cell_b"][0]
+        left, right = (np.flatnonzero(blocks == cell[c][0].as_py()) for c in ("cell_a", "cell_b"))
+        links, forest = np.zeros(len(ids), np.int64), Forest(blocks, one_block)
+        for a in range(0, len(left), QUERIES):
+            rows, others = left[a : a + QUERIES], left[a:] if one_block else right
+            near = x[rows] @ x[others].T >= LEAST_COSINE
+            if one_block:
+                near = np.triu(near, 1)
             q, other = np.nonzero(near)
-            q, other = q + a, other + a
-            # A pair that meets in several cells counts in the first of them.
-            common = np.where((groups[q][:, :, None] == groups[other][:, None, :]).any(2), groups[q], np.iinfo(np.int64).max).min(1)
-            own = (common == group) & (one_block | (blocks[q] != blocks[other]))
-            q, other = q[own], other[own]
-            np.add.at(links, q, weight[other])
-            np.add.at(links, other, weight[q])
-            for i in np.unique(q):
-                partners = other[q == i]
-                partners = partners[forest.root[partners] != forest.root[i]]
+            np.add.at(links, rows[q], weight[others[other]])
+            np.add.at(links, others[other], weight[rows[q]])
+            for i in np.flatnonzero(near.any(1)):
+                partners = others[near[i]]
+                partners = partners[forest.root[partners] != forest.root[rows[i]]]
                 if len(partners):
-                    forest.link(int(i), partners)
+                    forest.link(int(rows[i]), partners)
         joined = np.array(forest.links, int).reshape(-1, 2)
         some = np.flatnonzero(links)
         yield pa.record_batch(
@@ -93,21 +114,23 @@ def linked_embeddings(vectors: DataFrame, id: str = "vec_id", embedding: str = "
     shared = spark.sparkContext.broadcast({k: (g["same"].to_numpy(), np.stack(g["embedding"].to_numpy())) for k, g in pivots.groupby("kind")})
 
     @F.pandas_udf("array<long>")
-    def nearest_pivots(kinds: pd.Series, embeddings: pd.Series) -> pd.Series:
-        out = pd.Series([[k] * OVERLAP for k in kinds])
+    def groups(kinds: pd.Series, embeddings: pd.Series) -> pd.Series:
+        """The vector's own group, then those it visits."""
+        out = pd.Series([[k] for k in kinds])
         for k in set(kinds) & set(shared.value):
             names, centres = shared.value[k]
+            centres = centres / np.linalg.norm(centres, axis=1, keepdims=True)
             at = np.flatnonzero(kinds.to_numpy() == k)
-            x = np.stack(embeddings.to_numpy()[at])
-            order = np.argsort(-(x @ (centres / np.linalg.norm(centres, axis=1, keepdims=True)).T), axis=1)[:, :OVERLAP]
-            for i, best in zip(at, names[order], strict=True):
-                out[i] = [*best, *best[:1]][:OVERLAP]
+            for a in range(0, len(at), QUERIES):
+                some = at[a : a + QUERIES]
+                x = np.stack(embeddings.to_numpy()[some])
+                for i, home, visits in zip(some, *pivot_cells(x / np.linalg.norm(x, axis=1, keepdims=True), centres), strict=True):
+                    out[i] = [names[home], *names[visits]]
         return out
 
-    dealt = classes.select(F.col("same").alias("id"), "copies", "embedding", nearest_pivots("kind", "embedding").alias("groups"))
-    dealt = stage(dealt.withColumn("group", F.explode(F.array_distinct("groups"))), "pivot-members")
-    crowd = dealt.groupBy("group").agg(F.count("*").alias("n"))
-    spread = spread_to_cells(dealt.join(crowd, "group"), F.ceil(F.col("n") / BLOCK_VECTORS), "id")
+    members = stage(classes.select(F.col("same").alias("id"), "copies", "embedding", groups("kind", "embedding").alias("groups")), "pivot-members")
+    members = members.select("id", "copies", "embedding", F.posexplode("groups").alias("place", "group")).withColumn("own", F.col("place") == 0).drop("place")
+    spread = _deal(members)
     found = stage(spread.mapInArrow(_search, "a long, n_links long, b long"), "vector-links")
 
     counts = found.groupBy(F.col("a").alias("same")).agg(F.sum("n_links").alias("others"))

@@ -10,7 +10,8 @@ import numpy as np
 import pytest
 
 from encore.llm.contamination import contaminated_words
-from encore.llm.embedding_links import linked_embeddings
+from encore.llm import embedding_links
+from encore.llm.embedding_links import linked_embeddings, pivot_cells
 from encore.llm.language_id import fit_language_model, score_texts
 from encore.llm.license_spans import license_spans
 from encore.llm.near_duplicates import least_matches, near_duplicates
@@ -145,6 +146,30 @@ def test_links_between_two_dense_groups_are_found(spark):
     assert {(r.n_links, r.component_id) for r in got if r.vec_id < 80} == {(79, 0)}
 
 
+def test_linked_vectors_meet_in_one_pivot_cell():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(4000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    side = rng.normal(size=x.shape)
+    side -= (side * x).sum(1, keepdims=True) * x
+    y = 0.9801 * x + np.sqrt(1 - 0.9801**2) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    (home_x, visits_x), (home_y, visits_y) = (pivot_cells(v, x[:300]) for v in (x, y))
+    rows = np.arange(len(x))
+    assert (home_x != home_y).any()
+    assert ((home_x == home_y).astype(int) + visits_x[rows, home_y] + visits_y[rows, home_x] == 1).all()
+
+
+def test_labels_with_many_pivots_and_blocks_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_links, "PIVOT_VECTORS", 20)
+    monkeypatch.setattr(embedding_links, "BLOCK_VECTORS", 16)
+    rng = np.random.default_rng(7)
+    x = np.repeat(rng.normal(size=(200, 32)), 4, axis=0) + rng.normal(size=(800, 32)) * 0.14
+    y = x / np.linalg.norm(x, axis=1, keepdims=True)
+    got = linked_embeddings(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()
+    want = (y @ y.T >= 0.98).sum(1) - 1
+    assert 0 < want.sum() and {r.vec_id: r.n_links for r in got} == dict(enumerate(want.tolist()))
+
+
 def test_trees_learn_and_survive_one_class():
     x = np.random.default_rng(4).random((2000, 3))
     label = ((x[:, 0] > 0.5) ^ (x[:, 1] > 0.3)).astype(float)

@@ -69,8 +69,9 @@ def host_links(pages: DataFrame) -> DataFrame:
 def spread_seeds(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Carry `good` seeds along links and `bad` ones against them.
 
-    Returns `host, trust, distrust`: of all that PageRank brings to a host from everywhere, the share that
-    comes from seeds. Both lie between 0 and 1.
+    Returns `host, trust, distrust`: of all that PageRank brings to a host over links, the share that comes from
+    seeds, or the host's own seed if that is larger. Both lie between 0 and 1. What a host starts with itself does
+    not dilute the share, so a host that links only to bad ones is as suspect as they are.
     """
     ways = links.select(F.lit("good").alias("way"), F.col("source").alias("from"), F.col("target").alias("to"))
     ways = ways.union(links.select(F.lit("bad"), "target", "source"))
@@ -84,10 +85,11 @@ def spread_seeds(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> Da
         sent = state.withColumnRenamed("host", "from").join(ways, ["way", "from"])
         got = sent.groupBy(F.col("to").alias("host"), "way").agg(F.sum(F.col("mass") / F.col("degree")).alias("in_mass"), F.sum(F.col("all") / F.col("degree")).alias("in_all"))
         mass, total = (F.lit(1 - DAMPING) * own + DAMPING * F.coalesce(x, F.lit(0.0)) for own, x in ((F.col("seed"), F.col("in_mass")), (F.lit(1.0), F.col("in_all"))))
-        state = state.select("host", "way", "seed").join(got, ["host", "way"], "left").select("host", "way", "seed", mass.alias("mass"), total.alias("all"))
+        brought = F.coalesce(F.col("in_mass") / F.col("in_all"), F.lit(0.0))
+        state = state.select("host", "way", "seed").join(got, ["host", "way"], "left").select("host", "way", "seed", mass.alias("mass"), total.alias("all"), brought.alias("brought"))
         if i % ROUNDS_A_TABLE == 0 or i == rounds:
             state = stage(state, "host-trust")
-    share = F.col("mass") / F.col("all")
+    share = F.greatest("seed", "brought")
     return state.groupBy("host").agg(F.max(F.when(F.col("way") == "good", share)).alias("trust"), F.max(F.when(F.col("way") == "bad", share)).alias("distrust"))
 
 

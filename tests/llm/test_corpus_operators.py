@@ -183,4 +183,4 @@ def test_rules_come_before_trust(spark):
     pages = [(1, "http://BAD.example/", ""), (2, "http://ok.bad.example/x?y", ""), (3, "http://farm.test/a#b", link), (4, None, None), (5, "http://other.test", "")]
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()}
     assert got[1] == ("bad.example", "/", "bad.example/", "block") and got[2][2:] == ("ok.bad.example/x", "allow")
-    assert got[3][:3] == ("farm.test", "/a", None) and got[4] == ("", "", None, "allow") and got[5] == ("other.test", "", None, "allow")
+    assert got[3] == ("farm.test", "/a", None, "block") and got[4] == ("", "", None, "allow") and got[5] == ("other.test", "", None, "allow")

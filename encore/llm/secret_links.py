@@ -31,7 +31,16 @@ _HEX = re.compile("[0-9a-f]{32,}")
 _LOGIN = re.compile(r"""(?:access_?key_?id|client_?id|account|user(?:name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{4,}""", re.A | re.I)
 _LOGIN_WORDS = (b"keyid", b"key_id", b"clientid", b"client_id", b"account", b"user", b"login")
 _ENDPOINT = re.compile(r"""[A-Za-z][A-Za-z0-9+.-]*://[^\s"'<>]+""", re.A)
-_KEY = re.compile("(?<![A-Za-z0-9+/=])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+_KEY = re.compile("(?<![A-Za-z0-9+/])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])([A-Za-z0-9+/]{20,})={0,2}(?![A-Za-z0-9+/=])")
+_SAME_CLASS = re.compile("[a-z]+|[A-Z]+|[0-9]+")
+
+
+def _looks_random(run: str) -> bool:
+    """Whether letter case and digits alternate as in a random string, not as in a path or a name made of words.
+
+    40 characters are the length of a common kind of secret key, and always count.
+    """
+    return len(run) == 40 or 5 * len(_SAME_CLASS.findall(run)) >= 2 * len(run)
 
 
 def find_parts(text: str) -> list[tuple[int, int, int]]:
@@ -46,7 +55,7 @@ def find_parts(text: str) -> list[tuple[int, int, int]]:
     names = [(m.start(), 4, m.end()) for m in _LOGIN.finditer(text)] if any(w in low for w in _LOGIN_WORDS) else []
     names += [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)] if "://" in text else []
     # Without an identifier or endpoint in the whole text, no weak secret can have a partner.
-    keys = [(m.start(), 3, m.end()) for m in _KEY.finditer(text)] if names or any(k == 1 for _, k, _ in found) else []
+    keys = [(m.start(), 3, m.end()) for m in _KEY.finditer(text) if _looks_random(m[1])] if names or any(k == 1 for _, k, _ in found) else []
     plain = sorted(found)
     ends = np.maximum.accumulate([e for *_, e in plain]) if plain else np.zeros(0, int)
     starts = [s for s, *_ in plain]

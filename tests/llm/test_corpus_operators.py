@@ -101,6 +101,15 @@ def test_weak_parts_count_only_together(spark):
     assert find_parts("token=secret:abcdefgh123") == []
 
 
+def test_keys_of_any_length_count_beside_an_access_id(spark):
+    # All ids and keys are made up for the test.
+    keys = ["aB3" + "dE5fG7hJ9k" * 3 + "Lm1nP2q", "q7RtY2uI9oP4aS6dF8gH1jKl", "Zx8Cv6Bn4Mq2" * 7 + "Ab=="]
+    texts = [f"AWS_ACCESS_KEY_ID=AKIA{'MADEUP' * 2}\nAWS_SECRET_ACCESS_KEY={k}\n" for k in keys]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.text for r in redact_secrets(docs).collect()} == {"AWS_ACCESS_KEY_ID=[access]\nAWS_SECRET_ACCESS_KEY=[key]\n"}
+    assert [k for _, k, _ in find_parts("https://docs.example/Articles/2024/LongTitle getHttp2ConnectionFactoryBean")] == [5]
+
+
 def test_tokens_survive_both_packings(docs, tokenizer):
     import tokenizers
 

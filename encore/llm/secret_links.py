@@ -126,15 +126,17 @@ def _blacken(texts: pd.Series, starts: pd.Series, kinds: pd.Series, ends: pd.Ser
     return pd.Series(out)
 
 
-def redact_secrets(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
     """The same rows and columns with every found span replaced by its kind in brackets.
 
-    Of overlapping spans the first names the gap. Rows without secrets stay as they are.
+    Of overlapping spans the first names the gap. Rows without secrets stay as they are. Ids play no part: each row
+    is redacted by its own text.
     """
     blacken = F.pandas_udf(_blacken, "string")
-    found = secret_spans(docs, id, text).filter((F.size("spans") > 0) & F.col("doc_id").isNotNull())
-    found = stage(found.groupBy(F.col("doc_id").alias("_secret_id")).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("_spans")), "secrets")
-    both = docs.join(found, docs[id] == found["_secret_id"], "left")
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+    found = secret_spans(numbered, "_row", text).filter(F.size("spans") > 0)
+    found = stage(found.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans")), "secrets")
+    both = numbered.join(found, "_row", "left")
     spans = [F.coalesce(F.col(f"_spans.{c}"), F.array().cast(f"array<{t}>")) for c, t in (("start", "long"), ("kind", "int"), ("end", "long"))]
-    clean = F.when(F.col("_secret_id").isNull(), docs[text]).otherwise(blacken(F.coalesce(docs[text], F.lit("")), *spans))
-    return both.select(*[clean.alias(c) if c == text else docs[c] for c in docs.columns])
+    clean = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(blacken(F.coalesce(F.col(text), F.lit("")), *spans))
+    return both.select(*[clean.alias(c) if c == text else both[c] for c in docs.columns])

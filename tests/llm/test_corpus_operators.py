@@ -110,6 +110,12 @@ def test_keys_of_any_length_count_beside_an_access_id(spark):
     assert [k for _, k, _ in find_parts("https://docs.example/Articles/2024/LongTitle getHttp2ConnectionFactoryBean")] == [5]
 
 
+def test_texts_without_an_id_are_redacted(spark):
+    # The tokens are made up for the test.
+    docs = spark.createDataFrame([(None, "token=abcdefgh1"), (1, "x token=abcdefgh2"), (1, "token=abcdefgh3 y")], "doc_id long, text string")
+    assert sorted(r.text for r in redact_secrets(docs).collect()) == ["[assign]", "[assign] y", "x [assign]"]
+
+
 def test_tokens_survive_both_packings(docs, tokenizer):
     import tokenizers
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import one_of_each
 from encore.llm.contamination import contaminated_words
 from encore.llm import embedding_links
 from encore.llm.embedding_links import linked_embeddings, pivot_cells
@@ -48,6 +49,13 @@ def test_near_copies_form_groups_and_empty_texts_do_not(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    other = " ".join(f"v{i}" for i in range(60))
+    rows = [(None, BASE), (7, BASE), (7, BASE), (3, NEAR), (3, other), (None, "one two"), (None, "one two"), (None, None), (9, "")]
+    kept = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(repr, map(tuple, kept))) == sorted(map(repr, [(3, NEAR), (3, other), (None, "one two"), (None, None), (9, "")]))
+
+
 def test_pruning_keeps_pairs_at_the_threshold():
     rng = np.random.default_rng(1)
     need = least_matches()

@@ -16,7 +16,10 @@ from encore.llm.pattern_packing import pack_by_patterns
 from encore.llm.quality_trees import document_statistics, fit_quality, quality_score
 from encore.llm.secret_links import PLAIN, secret_spans, span_text
 from encore.llm.sequence_blocks import pack_token_blocks
+from encore.llm.site_style import main_text
+from encore.llm.spelling_variants import spelling_variants
 from encore.llm.staging import stage
+from encore.llm.target_resampling import resample_to_target
 from encore.llm.url_trust import Rule, judge_urls
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -124,3 +127,18 @@ def document_quality(spark: SparkSession, warehouse: str) -> DataFrame:
     trees = fit_quality(statistics, labels.filter(_share(5) != 0))
     scored = statistics.select("doc_id", (_share(5) == 0).alias("held_out"), quality_score(spark, trees, F.col("statistics")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_AT).cast("int"))
+
+
+def page_texts(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return main_text(read(spark, warehouse, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def word_variants(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The words of all documents, grouped by spelling."""
+    return spelling_variants(read(spark, warehouse, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, warehouse: str) -> DataFrame:
+    """A tenth of the documents, drawn by likeness to the benchmark texts."""
+    return resample_to_target(read(spark, warehouse, "documents"), read(spark, warehouse, "benchmark"))

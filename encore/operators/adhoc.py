@@ -179,6 +179,12 @@ def global_genre_share(plays: DataFrame, genres: DataFrame) -> DataFrame:
     )
 
 
+def summary_week_start(as_of) -> dt.date:
+    """The Monday of the week before that of `as_of`."""
+    day = dt.date.fromisoformat(str(as_of)[:10])
+    return day - dt.timedelta(days=day.weekday() + 7)
+
+
 def weekly_summary(plays: DataFrame, genres: DataFrame, as_of, limit: int = 20, keys: Sequence[str] = LISTENER) -> DataFrame:
     """Figures for the Monday-to-Sunday week before the week of `as_of`, one row per figure.
 

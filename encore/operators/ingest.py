@@ -229,3 +229,26 @@ def backfill_rows(stored: DataFrame, archive_typed: DataFrame) -> DataFrame:
             for c in STORED_COLUMNS
         ]
     )
+
+
+def recovered_plays(stored: DataFrame, archived: DataFrame) -> DataFrame:
+    """Plays of the load's own archive that the store lacks, as stored rows: NULL update stamp, source 'api', no empty texts.
+
+    If the archive holds a play more than once, its latest fetch counts.
+    """
+    payload = [c for c in STORED_COLUMNS if c not in (*PLAY_KEY, "source", "last_updated_datetime_utc")]
+    latest = F.max(F.struct("last_updated_datetime_utc", *payload)).alias("r")
+    lost = archived.groupBy(*PLAY_KEY).agg(latest).join(stored.select(*PLAY_KEY), PLAY_KEY, "left_anti")
+    types = {f.name: f.dataType.typeName() for f in PLAYS.fields}
+
+    def value(c: str) -> Column:
+        if c in PLAY_KEY:
+            return F.col(c)
+        if c == "source":
+            return F.lit(NEW_PLAY_SOURCE).alias(c)
+        if c == "last_updated_datetime_utc":
+            return F.lit(None).cast("timestamp_ntz").alias(c)
+        field = F.col(f"r.{c}")
+        return (F.when(field != "", field) if types[c] == "string" else field).alias(c)
+
+    return lost.select(*map(value, STORED_COLUMNS))

@@ -15,10 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.functions.time import DEFAULT_TZ
+from encore.functions.numeric import minutes
+from encore.functions.time import DEFAULT_TZ, to_local
 from encore.operators import marts, reports
 from encore.plans import stores
-from encore.session import scratch_path
+from encore.session import staged
 from encore.sources import storage
 from encore.sources.layout import cluster_by_day
 
@@ -121,7 +122,7 @@ def refresh_marts(
     Rewritten: the fact and play dimension for those days and for every day holding a play of
     an artist the load added to the dimension (its genre is new); the daily totals of the
     local dates those rows fall on; the trends (from daily totals); the artist dimension.
-    Changes to the exclusion list need a full `build_marts`.
+    Changes to the exclusion list are applied by `refresh_exclusions`.
     """
     base = out.rstrip("/")
     # Most loads add no artist; only then is the play table's artist column scanned.
@@ -135,26 +136,83 @@ def refresh_marts(
     written = written.select("listener_id", *marts.FACT_COLUMNS)
     _write_by_day(marts.play_dimension_from_fact(written), f"{base}/dim_songs", dynamic=True)
     marts.localize_genres(genres, tz).write.mode("overwrite").parquet(f"{base}/dim_genres")
-
-    # Local dates whose totals may have changed, and the UTC days that can hold their plays.
-    local_dates = sorted({str(r[0]) for r in written.select("played_date").distinct().collect()})
-    if local_dates:
-        span = {
-            (dt.date.fromisoformat(d) + dt.timedelta(days=k)).isoformat() for d in local_dates for k in (-1, 0, 1)
-        }
-        rows = _read_partitions(spark, f"{base}/fct_listening_activity", DAY, sorted(span))
-        wanted = F.col("played_date").isin([dt.date.fromisoformat(d) for d in local_dates])
-        fresh = reports.daily_totals(rows.filter(wanted).select("listener_id", *marts.FACT_COLUMNS))
-        months = sorted({d[:7] for d in local_dates})
-        old = _read_partitions(spark, f"{base}/daily_totals", MONTH, months)
-        merged = fresh if old is None else old.drop(MONTH).filter(~wanted).unionByName(fresh)
-        staging = scratch_path(spark, "daily-totals")
-        merged.write.parquet(staging)
-        _write_daily(spark.read.parquet(staging), f"{base}/daily_totals", dynamic=True)
-        _write_trends(spark, base)
+    _refresh_totals(spark, base, {str(r[0]) for r in written.select("played_date").distinct().collect()})
     return _views(spark, base, as_of)
 
 
+def _around(spark: SparkSession, base: str, local_dates: set[str]) -> DataFrame | None:
+    """Stored fact rows of the given local dates, read from the UTC days that can hold them."""
+    span = {(dt.date.fromisoformat(d) + dt.timedelta(days=k)).isoformat() for d in local_dates for k in (-1, 0, 1)}
+    rows = _read_partitions(spark, f"{base}/fct_listening_activity", DAY, sorted(span))
+    wanted = F.col("played_date").isin([dt.date.fromisoformat(d) for d in local_dates])
+    return rows if rows is None else rows.filter(wanted).select("listener_id", *marts.FACT_COLUMNS)
+
+
+def _refresh_totals(spark: SparkSession, base: str, local_dates: set[str]) -> None:
+    """Recompute the daily totals of some local dates from the stored fact, and the trends from all totals."""
+    if not local_dates:
+        return
+    fresh = reports.daily_totals(_around(spark, base, local_dates))
+    months = sorted({d[:7] for d in local_dates})
+    old = _read_partitions(spark, f"{base}/daily_totals", MONTH, months)
+    others = ~F.col("played_date").isin([dt.date.fromisoformat(d) for d in local_dates])
+    merged = staged(fresh if old is None else old.drop(MONTH).filter(others).unionByName(fresh), "daily-totals")
+    _write_daily(merged, f"{base}/daily_totals", dynamic=True)
+    left = {r[0] for r in merged.select(F.date_format("played_date", "yyyy-MM")).distinct().collect()}
+    _empty_partitions(spark, f"{base}/daily_totals", MONTH, set(months) - left)
+    _write_trends(spark, base)
+
+
+def _empty_partitions(spark: SparkSession, path: str, column: str, values: set[str]) -> None:
+    """Replace stored partitions by empty ones; a dynamic overwrite leaves partitions without new rows as they were."""
+    for value in sorted(values):
+        folder = f"{path}/{column}={value}"
+        if storage.exists(folder):
+            stored = spark.read.parquet(folder)
+            spark.createDataFrame([], stored.schema).write.mode("overwrite").parquet(folder)
+
+
+def refresh_exclusions(
+    spark: SparkSession, store: str, applied: DataFrame, excluded: DataFrame, genres: DataFrame, out: str, tz: str = DEFAULT_TZ
+) -> DataFrame:
+    """Bring marts built with the flags in `applied` in line with those in `excluded`; the play table stays as it is.
+
+    Only the UTC days of plays whose flag is new or gone are rewritten in the fact and the play dimension. Their local
+    dates' totals follow, and the trends from them, later days included. Returns a row per listener and local date with a
+    play hidden or shown again: visible plays and minutes before and after.
+    """
+    base, key = out.rstrip("/"), ["listener_id", "played_at_utc"]
+    old, new = (flags.select(*key).distinct() for flags in (applied, excluded))
+    changed = staged(old.join(new, key, "left_anti").unionByName(new.join(old, key, "left_anti")), "changed-flags")
+    days = stores.days_of(changed)
+    plays = stores.read_days(spark, store, days).select(*stores.STORED)
+    local = F.to_date(to_local("played_at_utc", tz)).alias("played_date")
+    touched = staged(plays.join(changed, key, "left_semi").select("listener_id", "played_at_utc", local), "changed-plays")
+    date = ["listener_id", "played_date"]
+    dates = {str(r[0]) for r in touched.select("played_date").distinct().collect()}
+
+    def totals(name: str) -> DataFrame:
+        """What is visible on the changed dates now, written down before the next step changes it."""
+        rows = _around(spark, base, dates) if dates else None
+        rows = read_fact(spark, base).limit(0) if rows is None else rows
+        per_date = reports.daily_totals(rows.join(touched.select(*date).distinct(), date, "left_semi"))
+        return staged(per_date.select(*date, F.col("plays").alias(f"plays_{name}"), minutes(F.col("total_ms")).alias(f"minutes_{name}")), name)
+
+    before = totals("before")
+    if dates:
+        affected = stores.days_of(touched)
+        visible = marts.listening_fact(plays.filter(stores.day_of().isin(affected)), excluded, genres, tz)
+        visible = staged(visible, "visible-plays")
+        _write_by_day(visible, f"{base}/fct_listening_activity", dynamic=True)
+        _write_by_day(marts.play_dimension_from_fact(visible), f"{base}/dim_songs", dynamic=True)
+        for table in ("fct_listening_activity", "dim_songs"):
+            _empty_partitions(spark, f"{base}/{table}", DAY, set(affected) - set(stores.days_of(visible)))
+        _refresh_totals(spark, base, dates)
+    found = touched.select(*date).distinct().join(before, date, "left").join(totals("after"), date, "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("plays_before", "plays_after")]
+    return found.select(*date, *counts, "minutes_before", "minutes_after")
+
+
 def marts_for_checks(
     spark: SparkSession, plays: DataFrame, excluded: DataFrame, genres: DataFrame, scratch: str, as_of, tz: str = DEFAULT_TZ
 ) -> dict[str, DataFrame]:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import DEFAULT_TZ
-from encore.operators import adhoc, archive, dimensions, ingest, marts, quality, reports
+from encore.operators import adhoc, affinity, archive, dimensions, genre_history, ingest, marts, quality, reach, reports, sessions
 from encore.plans import build
-from encore.session import scratch_path
+from encore.session import scratch_path, staged
 from encore.sources import csv_files, pages, storage
 from encore.sources.tables import read_table
 
@@ -20,6 +20,7 @@ START = "2024-11-01"
 END = "2024-11-30"
 AS_OF = "2024-12-18"
 NOW = "2024-12-20 00:00:00"
+TRAIN_UNTIL = "2024-07-01 00:00:00"
 YEARS = (2022, 2023, 2024)
 TOP_K = 20
 GLOBAL_TOP_K = 100
@@ -109,6 +110,34 @@ def yearly_playlists(
     return reports.playlist_batches(reports.yearly_tracks(fact(spark, root, marts_dir=marts_dir, with_genres=False), years), size)
 
 
+def listening_sessions(
+    spark: SparkSession, root: str, gap_minutes: float = sessions.GAP_MINUTES, marts_dir: str | None = None
+) -> DataFrame:
+    return sessions.listening_sessions(fact(spark, root, marts_dir=marts_dir, with_genres=False), gap_minutes)
+
+
+def related_artists(spark: SparkSession, root: str, min_days: int = affinity.MIN_DAYS, marts_dir: str | None = None) -> DataFrame:
+    days = staged(affinity.artist_days(fact(spark, root, marts_dir=marts_dir, with_genres=False)), "artist-days")
+    return affinity.related_artists(affinity.artist_similarity(days, min_days), _t(spark, root, "artist_genres"))
+
+
+def track_recommendations(
+    spark: SparkSession, root: str, train_until: str = TRAIN_UNTIL, limit: int = TOP_K, marts_dir: str | None = None
+) -> DataFrame:
+    """Learn from the plays before `train_until`; `affinity.hit_shares` measures the result on those after it."""
+    plays = fact(spark, root, marts_dir=marts_dir, with_genres=False).filter(F.col("track_id").isNotNull())
+    columns = ["listener_id", "played_date", "track_id", "artist_id", "song_name", "artist_name"]
+    past = staged(plays.filter(F.col("played_at_utc") < F.lit(train_until).cast("timestamp_ntz")).select(*columns), "past-plays")
+    return affinity.track_recommendations(past, staged(affinity.artist_days(past), "artist-days"), limit)
+
+
+def genre_at_play(spark: SparkSession, root: str, periods_path: str | None = None, marts_dir: str | None = None) -> DataFrame:
+    """Each play with its artist's genre at that time; the genre history itself is written to `periods_path`."""
+    lookups = staged(genre_history.dated_lookups(fetched_artists(spark, root)), "artist-lookups")
+    genre_history.genre_periods(lookups).write.mode("overwrite").parquet(periods_path or scratch_path(spark, "genre-periods"))
+    return genre_history.genre_at_play(fact(spark, root, marts_dir=marts_dir, with_genres=False), lookups, _t(spark, root, "artist_genres"))
+
+
 def approx_daily_minutes_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Per listener: active days with a total, and approximate median and 90th percentile of daily minutes."""
     days = reports.daily_totals(fact(spark, root, with_genres=False)).filter(F.col("total_ms").isNotNull())
@@ -228,6 +257,26 @@ def weekly_summary(spark: SparkSession, root: str, as_of: str = AS_OF, limit: in
     return adhoc.weekly_summary(_t(spark, root, "play_log"), _t(spark, root, "artist_genres"), as_of, limit)
 
 
+def weekly_summary_release(
+    spark: SparkSession, root: str, as_of: str = AS_OF, now: str = NOW, published: str | None = None
+) -> DataFrame:
+    """Publish the weekly summary for listeners whose data passes all checks; one row per listener says who does."""
+    from encore.plans import release
+
+    tables = [_t(spark, root, name) for name in ("play_log", "excluded_plays", "artist_genres")]
+    return release.release_weekly_summary(spark, *tables, published or scratch_path(spark, "published-summary"), as_of, now)
+
+
+def artist_monthly_listeners(spark: SparkSession, root: str, days: int = reach.WINDOW_DAYS, summaries_path: str | None = None) -> DataFrame:
+    """Count the plays into stored summaries per artist and date, and answer from those alone."""
+    from encore.plans import summaries
+
+    path = summaries_path or scratch_path(spark, "artist-summaries")
+    if not storage.exists(path):
+        summaries.add_plays(spark, path, _t(spark, root, "play_log"))
+    return reach.artist_monthly_listeners(summaries.read_summaries(spark, path), days)
+
+
 def missing_genre_artists(spark: SparkSession, root: str) -> DataFrame:
     return adhoc.missing_genre_artists(_t(spark, root, "play_log"), _t(spark, root, "artist_genres"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from encore.operators import archive, dimensions, ingest
 from encore.schemas import PLAYS
-from encore.session import scratch_path
+from encore.session import scratch_path, staged
 from encore.sources import archive_files, csv_files, storage
 from encore.sources.layout import cluster_by_day
 
@@ -36,7 +36,7 @@ class KeyViolation(ValueError):
     """A table about to be written has a NULL or repeated key."""
 
 
-def _day(ts: str = "played_at_utc"):
+def day_of(ts: str = "played_at_utc"):
     return F.date_format(ts, "yyyy-MM-dd")
 
 
@@ -44,7 +44,7 @@ def _with_day(plays: DataFrame) -> DataFrame:
     rank = [
         F.col(f.name) if f.name in plays.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RANK_FIELDS
     ]
-    return plays.select(*STORED, *rank, _day().alias(PLAY_DAY))
+    return plays.select(*STORED, *rank, day_of().alias(PLAY_DAY))
 
 
 def _write_days(df: DataFrame, path: str, mode: str, files_per_day: int | None = None, dynamic: bool = False) -> None:
@@ -67,7 +67,7 @@ def days_with_artists(spark: SparkSession, path: str, artists: DataFrame) -> lis
 
 def days_of(plays: DataFrame) -> list[str]:
     """Distinct UTC days of the plays' keys: partition values, at most one per calendar day."""
-    return [r[0] for r in plays.filter(F.col("played_at_utc").isNotNull()).select(_day()).distinct().collect()]
+    return [r[0] for r in plays.filter(F.col("played_at_utc").isNotNull()).select(day_of()).distinct().collect()]
 
 
 def init_play_store(plays: DataFrame, path: str, files_per_day: int | None = None) -> None:
@@ -184,6 +184,19 @@ def backfill_play_store(spark: SparkSession, store: str, archive_root: str) -> D
     return inserted
 
 
+def restore_play_store(spark: SparkSession, store: str, archive_root: str) -> DataFrame:
+    """Insert plays that the play table lost from the archive that the load writes; stored rows stay as they are.
+
+    Every archive file is read in full before anything is inserted, and one with other columns fails the restore. A second
+    run inserts nothing. Returns the inserted rows as written.
+    """
+    archived = staged(csv_files.read_written_archive(spark, archive_root), "archived-plays")
+    stored = read_days(spark, store, days_of(archived))
+    inserted = staged(ingest.recovered_plays(stored, archived), "recovered-plays")
+    append_play_store(inserted, store)
+    return inserted
+
+
 def compact_archive(spark: SparkSession, archive_root: str, new_root: str, pointer: str) -> DataFrame:
     """Rewrite the archive under `new_root`, each play once in its own day's file, then switch `pointer`.
 

@@ -194,10 +194,15 @@ _ARCHIVE_READ_SCHEMA = T.StructType(
 
 
 def read_written_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Read back an archive written by `write_play_archive`, with the folder's year, month and day."""
+    """Read back an archive written by `write_play_archive`, with the folder's year, month and day.
+
+    A file whose header names other columns fails the read.
+    """
     return (
         spark.read.options(**READ_OPTIONS)
         .option("mode", "FAILFAST")
+        .option("enforceSchema", "false")
+        .option("columnPruning", "false")
         .option("timestampNTZFormat", NTZ_FORMAT)
         .option("dateFormat", "yyyy-MM-dd")
         .schema(_ARCHIVE_READ_SCHEMA)

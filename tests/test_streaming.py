@@ -148,3 +148,37 @@ def test_a_stopped_batch_leaves_the_same_tables_when_run_again(spark, small, tmp
     monkeypatch.setattr(module, name, real)
     streams.ingest_batch(spark, batch, 0, **stopped)
     assert _tables(spark, f"{tmp_dir}/a") == _tables(spark, f"{tmp_dir}/b")
+
+
+def test_a_new_checkpoint_loses_no_play_and_late_files_count(spark, small, tmp_dir):
+    pages_df = read_table(spark, small, "play_pages")
+    cut = "2024-12-19"
+    args = _load_args(spark, small, tmp_dir)
+    stored = stores.read_play_store(spark, args["store"])
+    before = spark.createDataFrame(stored.collect(), stored.schema)
+    artists, flags = args["artist_pages"], args["excluded"]
+    seen = []
+
+    def read_flags():
+        seen.append(len(seen))
+        return flags if len(seen) > 1 else flags.limit(0)
+
+    def read_artists():
+        return artists if len(seen) else artists.limit(0)
+
+    args |= {"artist_pages": read_artists, "excluded": read_flags}
+    del args["work_dir"]
+    for k, part in enumerate([pages_df.filter(F.col("fetched_at_utc") < cut), pages_df.filter(F.col("fetched_at_utc") >= cut)]):
+        _land(spark, part.filter("fetched_at_utc >= '2024-12-17' AND fetched_at_utc < '2024-12-21'"), f"{tmp_dir}/landing{k}", 1)
+        stream = streams.read_landed_pages(spark, f"{tmp_dir}/landing{k}", "json")
+        # Both streams count their batches from 0.
+        streams.hourly_play_ingest(spark, stream, checkpoint=f"{tmp_dir}/ckpt{k}", **args).awaitTermination()
+    landed = ingest.winning_plays(page_src.flatten_plays(pages_df.filter("fetched_at_utc >= '2024-12-17' AND fetched_at_utc < '2024-12-21'")))
+    expected = ingest.upsert_plays(before, landed)
+    got = stores.read_play_store(spark, args["store"])
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    archived = spark.read.csv(f"{tmp_dir}/archive", header=True, multiLine=True, escape='"').select("listener_id", "played_at_utc").distinct()
+    assert archived.count() == landed.count()
+    fact = spark.read.parquet(f"{args['marts_dir']}/fct_listening_activity")
+    hidden = got.join(flags.select("listener_id", "played_at_utc").distinct(), ["listener_id", "played_at_utc"], "left_semi")
+    assert fact.count() == got.count() - hidden.count()

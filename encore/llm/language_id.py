@@ -20,7 +20,8 @@ from encore.llm.staging import prepare_workers
 
 ORDERS = (1, 2, 3)
 BUCKET_BITS = 15
-MAX_LANGUAGES = 256
+#: Entries of the matrix; with more than 256 languages the buckets get fewer, so that its size stays bounded.
+MATRIX_BITS = 23
 #: Expected number of sampled training texts for each language.
 TEXTS_PER_LANGUAGE = 4000
 UNKNOWN = "und"
@@ -102,23 +103,23 @@ def fit_language_model(
     """Learn the languages named in `labelled` from a bounded, repeatable sample of its texts.
 
     Rows without text or language are ignored. Of each language with more than `texts_per_language`
-    texts, about that many are drawn by a hash of the id. More than 256 languages are an error.
+    texts, about that many are drawn by a hash of the id. Any number of languages may be labelled.
     Without labelled rows the model knows no language and every text is `und`.
     """
     spark = labelled.sparkSession
     prepare_workers(spark)
     rows = labelled.select(F.col(id).alias("id"), F.col(text).alias("text"), F.col(language).alias("language")).dropna(subset=["text", "language"])
-    sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().orderBy("language").limit(MAX_LANGUAGES + 1).collect()}
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
+    sizes = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros(0), np.zeros((1 << BUCKET_BITS, 0)))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts_per_language / n))])
     drawn = F.pmod(F.xxhash64("id", F.lit("language sample")), F.lit(1 << 20)) < share[F.col("language")] * (1 << 20)
     counts = rows.filter(drawn).select("text", "language").mapInArrow(_count, "language string, bucket int, n long")
-    found = counts.groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sizes)
-    table = np.full((1 << BUCKET_BITS, len(languages)), 0.5)
+    bits = max(8, min(BUCKET_BITS, MATRIX_BITS - (len(languages) - 1).bit_length()))
+    bucket = F.shiftright("bucket", BUCKET_BITS - bits).alias("bucket")
+    found = counts.groupBy("language", bucket).agg(F.sum("n").alias("n")).toPandas()
+    table = np.full((1 << bits, len(languages)), 0.5)
     np.add.at(table, (found["bucket"].to_numpy(int), np.searchsorted(languages, found["language"].to_numpy(str))), found["n"].to_numpy(float))
     texts = np.array([sizes[x] for x in languages], float)
     return LanguageModel(languages, np.log(texts / texts.sum()), np.log(table / table.sum(0)))
@@ -129,11 +130,12 @@ def score_texts(model: LanguageModel, texts: list[str | None]) -> tuple[list[str
     texts = [x or "" for x in texts]
     total = np.tile(model.log_prior, (len(texts), 1))
     if model.languages:
+        shift = BUCKET_BITS + 1 - len(model.log_likelihood).bit_length()
         for at, buckets, counts in _buckets(texts, SLICE_CHARACTERS // (1 + len(model.languages) // 16)):
             full = np.flatnonzero(counts)
             if len(full):
                 starts = np.concatenate([[0], np.cumsum(counts)[:-1]])[full]
-                total[at + full] += np.add.reduceat(model.log_likelihood[buckets], starts)
+                total[at + full] += np.add.reduceat(model.log_likelihood[buckets >> np.uint32(shift)], starts)
     lettered = np.array([bool(model.languages) and any(map(str.isalpha, x)) for x in texts], bool)
     if not lettered.any():
         return [UNKNOWN] * len(texts), np.zeros(len(texts))

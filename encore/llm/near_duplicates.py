@@ -7,7 +7,7 @@ dropped as soon as the chance that it still reaches the threshold falls below a
 probability. What survives is checked on the full shingle sets.
 
 Groups of copies never turn into tables of pairs: pairs are formed inside tasks, those already
-connected are skipped, and each task returns only the links that connect its documents.
+connected are skipped, and each task links its documents only to the first of those they are connected with.
 """
 
 from __future__ import annotations
@@ -113,8 +113,16 @@ def _bytes_of(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarr
 
 
 def _links(ids: np.ndarray, forest: Forest) -> pa.RecordBatch:
-    at = np.array(forest.links, int).reshape(-1, 2)
-    return pa.record_batch([pa.array(ids[at[:, 0]]), pa.array(ids[at[:, 1]])], ["a", "b"])
+    """One link for each connected row, to the smallest id of its part.
+
+    Bands that hold much the same group then name the same links, which merge, so that a group of n documents
+    leaves little more than n links.
+    """
+    _, part = np.unique(forest.root, return_inverse=True)
+    least = np.full(part.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, part, ids)
+    joined = np.flatnonzero(least[part] != ids)
+    return pa.record_batch([pa.array(ids[joined]), pa.array(least[part][joined])], ["a", "b"])
 
 
 def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

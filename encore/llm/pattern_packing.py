@@ -4,7 +4,7 @@ How well documents fill sequences depends only on how many there are of each len
 of lengths, at most one entry per possible length, goes to the driver. There, patterns of two or three
 lengths that fill a sequence exactly are enumerated, and non-negative least squares finds how often to
 repeat each so that together they use up the histogram. Rounded counts are applied, and what is left is
-packed greedily, again pattern by pattern. The plan's size does not depend on the number of documents;
+packed greedily or by best fit, whichever takes fewer sequences. The plan's size does not depend on the number of documents;
 Spark applies it to every piece by its rank among those of its length.
 """
 
@@ -74,37 +74,83 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray, steps: int = FIT_ST
     return repeats
 
 
+Uses = list[tuple[dict[int, int], int]]  # how many pieces of each length go to a sequence, and how many such sequences
+
+
 def plan_packing(histogram: np.ndarray) -> PackingPlan:
-    """Where to put pieces of every length; `histogram[n]` counts those of n tokens, up to a full sequence."""
-    capacity = len(histogram) - 1
-    left, next_rank = histogram.astype(np.int64).copy(), np.zeros(capacity + 1, np.int64)
-    rows: list[tuple[int, ...]] = []
-    sequences = 0
+    """Where to put pieces of every length; `histogram[n]` counts those of n tokens, up to a full sequence.
 
-    def use(pattern: dict[int, int], times: int) -> None:
-        nonlocal sequences
+    Patterns are good at ending sequences exactly, best fit at lengths that have few partners. So what patterns leave
+    is packed in both ways, best fit also packs everything alone, and the plan with the fewest sequences is taken.
+    """
+    uses, left = _pattern_uses(histogram)
+    found = [uses + _greedy_uses(left.copy()), uses + _best_fit_uses(left), _best_fit_uses(histogram)]
+    best = min(found, key=lambda uses: sum(times for _, times in uses))
+    next_rank, sequences = np.zeros(len(histogram), np.int64), 0
+    rows = []
+    for pattern, times in best:
         offset = 0
         for n, each in pattern.items():
             rows.append((n, next_rank[n], each, sequences, offset))
             next_rank[n] += each * times
-            left[n] -= each * times
             offset += n * each
         sequences += times
+    table = np.array(sorted(rows), np.int64).reshape(-1, 5)
+    return PackingPlan(*table.T, sequences)
 
+
+def _pattern_uses(histogram: np.ndarray) -> tuple[Uses, np.ndarray]:
+    """The fitted patterns with whole repeat counts, and the pieces they leave."""
+    left, uses = histogram.astype(np.int64).copy(), []
     patterns = length_patterns(histogram)
     repeats = fit_repeats(patterns, histogram)
     for k in np.argsort(-repeats, kind="stable"):
         pattern: dict[int, int] = {}
         for n in patterns[k][patterns[k] > 0].tolist():
             pattern[n] = pattern.get(n, 0) + 1
-        times = min(round(repeats[k]), *(left[n] // each for n, each in pattern.items()))
+        times = int(min(round(repeats[k]), *(left[n] // each for n, each in pattern.items())))
         if times > 0:
-            use(pattern, int(times))
+            uses.append((pattern, times))
+            for n, each in pattern.items():
+                left[n] -= each * times
+    return uses, left
+
+
+def _greedy_uses(left: np.ndarray) -> Uses:
+    uses = []
     while left.any():
         pattern = _fullest_sequence(left.copy())
-        use(pattern, int(min(left[n] // each for n, each in pattern.items())))
-    table = np.array(sorted(rows), np.int64).reshape(-1, 5)
-    return PackingPlan(*table.T, sequences)
+        uses.append((pattern, int(min(left[n] // each for n, each in pattern.items()))))
+        for n, each in pattern.items():
+            left[n] -= each * uses[-1][1]
+    return uses
+
+
+def _best_fit_uses(histogram: np.ndarray) -> Uses:
+    """Best-fit decreasing, with equal pieces and equally filled sequences handled at once."""
+    capacity = len(histogram) - 1
+    open_: dict[int, Uses] = {}
+    rooms = np.zeros(capacity + 1, np.int64)
+
+    def put(room: int, pattern: dict[int, int], times: int) -> None:
+        if times:
+            open_.setdefault(room, []).append((pattern, times))
+            rooms[room] += times
+
+    for n in np.flatnonzero(histogram)[::-1].tolist():
+        count = int(histogram[n])
+        while count:
+            fits = np.flatnonzero(rooms[n:])
+            room, (pattern, times) = (capacity, ({}, count)) if not fits.size else (r := n + int(fits[0]), open_[r].pop())
+            if fits.size:
+                rooms[room] -= times
+            each = min(room // n, count)
+            filled = min(times, count // each)
+            put(room - each * n, {**pattern, n: each}, filled)
+            if pattern:
+                put(room, pattern, times - filled)
+            count -= filled * each
+    return [use for uses in open_.values() for use in uses]
 
 
 def _fullest_sequence(free: np.ndarray) -> dict[int, int]:
@@ -123,14 +169,14 @@ def _fullest_sequence(free: np.ndarray) -> dict[int, int]:
 
 
 def pack_by_patterns(
-    docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS, end: int = 0
+    docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text", capacity: int = SEQUENCE_TOKENS, end: int = 0, with_ids: bool = False
 ) -> DataFrame:
     """Assign every document's tokens to places in as few sequences of `capacity` tokens as the patterns give.
 
     A document's tokens are its ids by the byte-level BPE in the JSON file `tokenizer`, then `end`. One
     longer than a sequence is cut into full pieces, after a first one with the remainder. Returns a row per
     piece: `doc_id`; `piece`, from 0; `start`, its place in the document; `length`; `ids_crc32` of its
-    little-endian uint32 ids; `sequence_id`, from 0; and `offset`, its place there. Sequences are filled
+    little-endian uint32 ids; `sequence_id`, from 0; `offset`, its place there; and `ids`, if asked for. Sequences are filled
     without gaps from 0 on. Null and empty texts are the end id alone. Repeated rows are packed as often as
     they occur; equal lengths go in the order of the input's partitions. Other columns are ignored.
     """
@@ -150,13 +196,13 @@ def pack_by_patterns(
                 first = len(ids) % capacity or capacity
                 for k, a in enumerate(range(first - capacity, len(ids), capacity)):
                     piece = ids[max(a, 0) : a + capacity]
-                    rows.append((doc, k, max(a, 0), len(piece), crc32(piece.astype("<u4").tobytes()), part, seen[len(piece)]))
+                    rows.append((doc, k, max(a, 0), len(piece), crc32(piece.astype("<u4").tobytes()), part, seen[len(piece)], *([piece.astype(np.int32)] if with_ids else [])))
                     seen[len(piece)] += 1
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth"]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "nth", *["ids"][:with_ids]]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), *[pa.list_(pa.int32())][:with_ids]]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long" + ", ids array<int>" * with_ids
     pieces = stage(docs.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(cut, schema), "pieces")
 
     counts = stage(pieces.groupBy("length", "part").agg(F.count("*").alias("n")), "lengths")
@@ -173,4 +219,4 @@ def pack_by_patterns(
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     ranked = pieces.join(counts.select("length", "part", before.alias("before")), ["length", "part"])
     placed = ranked.withColumn("at", place("length", F.col("nth") + F.col("before")))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset")
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset", *["ids"][:with_ids])

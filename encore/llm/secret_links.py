@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.staging import prepare_workers, stage
+from encore.llm.staging import free_name, prepare_workers, stage
 
 SCOPE = 300
+SCHEME_CHARACTERS = 32
 KINDS = ("assign", "access", "hex", "key", "login", "endpoint")
 #: Identifiers and endpoints complement secrets.
 ROLE = {"assign": "secret", "access": "name", "hex": "secret", "key": "secret", "login": "name", "endpoint": "name"}
@@ -30,8 +31,10 @@ _ACCESS = re.compile("AKIA[A-Z0-9]{12,}")
 _HEX = re.compile("[0-9a-f]{32,}")
 _LOGIN = re.compile(r"""(?:access_?key_?id|client_?id|account|user(?:name)?|login)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{4,}""", re.A | re.I)
 _LOGIN_WORDS = (b"keyid", b"key_id", b"clientid", b"client_id", b"account", b"user", b"login")
-_ENDPOINT = re.compile(r"""[A-Za-z][A-Za-z0-9+.-]*://[^\s"'<>]+""", re.A)
+_ADDRESS = re.compile(r"""://[^\s"'<>]+""", re.A)
+_NOT_SCHEME, _LETTER = re.compile("[^A-Za-z0-9+.-]"), re.compile("[A-Za-z]")
 _KEY = re.compile("(?<![A-Za-z0-9+/])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])([A-Za-z0-9+/]{20,})={0,2}(?![A-Za-z0-9+/=])")
+_PASSWORD = re.compile(r"[^:/]*://[^/?#:@]*:[^/?#@]+@")
 _SAME_CLASS = re.compile("[a-z]+|[A-Z]+|[0-9]+")
 
 
@@ -43,6 +46,21 @@ def _looks_random(run: str) -> bool:
     return len(run) == 40 or 5 * len(_SAME_CLASS.findall(run)) >= 2 * len(run)
 
 
+def _addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every address. Its scheme is looked for only before `://`, so long runs of letters cost nothing."""
+    at = 0
+    while m := _ADDRESS.search(text, at):
+        end, reach = m.start(), SCHEME_CHARACTERS
+        while end - reach > at and not _NOT_SCHEME.search(text, end - reach, end):
+            reach *= 2
+        before = text[max(at, end - reach) : end]
+        breaks = [x.end() for x in _NOT_SCHEME.finditer(before)]
+        scheme = _LETTER.search(before, breaks[-1] if breaks else 0)
+        if scheme:
+            yield end - len(before) + scheme.start(), m.end()
+        at = m.end() if scheme else end + 3
+
+
 def find_parts(text: str) -> list[tuple[int, int, int]]:
     """Start, index in `KINDS` and end of every plain span and weak part, in code points, by start and kind."""
     low = text.encode("utf-8", "surrogatepass").lower()
@@ -53,7 +71,7 @@ def find_parts(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     names = [(m.start(), 4, m.end()) for m in _LOGIN.finditer(text)] if any(w in low for w in _LOGIN_WORDS) else []
-    names += [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(text)] if "://" in text else []
+    names += [(a, 5, b) for a, b in _addresses(text)] if "://" in text else []
     # Without an identifier or endpoint in the whole text, no weak secret can have a partner.
     keys = [(m.start(), 3, m.end()) for m in _KEY.finditer(text) if _looks_random(m[1])] if names or any(k == 1 for _, k, _ in found) else []
     plain = sorted(found)
@@ -119,6 +137,8 @@ def _blacken(texts: pd.Series, starts: pd.Series, kinds: pd.Series, ends: pd.Ser
     for text, *spans in zip(texts, starts, kinds, ends, strict=True):
         kept, at = [], 0
         for start, kind, end in zip(*spans, strict=True):
+            if KINDS[kind] == "login" or (KINDS[kind] == "endpoint" and not _PASSWORD.match(text, start, end)):
+                continue
             if start >= at:
                 kept += [text[at:start], f"[{KINDS[kind]}]"]
             at = max(at, end)
@@ -127,16 +147,18 @@ def _blacken(texts: pd.Series, starts: pd.Series, kinds: pd.Series, ends: pd.Ser
 
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The same rows and columns with every found span replaced by its kind in brackets.
+    """The same rows and columns with every found secret and access id replaced by its kind in brackets.
 
-    Of overlapping spans the first names the gap. Rows without secrets stay as they are. Ids play no part: each row
-    is redacted by its own text.
+    Account names and addresses stay, as they say little once the secret beside them is gone; an address that
+    holds a password goes. Of overlapping spans the first names the gap. Rows without secrets stay as they are. Ids play
+    no part: each row is redacted by its own text.
     """
     blacken = F.pandas_udf(_blacken, "string")
-    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
-    found = secret_spans(numbered, "_row", text).filter(F.size("spans") > 0)
-    found = stage(found.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_spans")), "secrets")
-    both = numbered.join(found, "_row", "left")
-    spans = [F.coalesce(F.col(f"_spans.{c}"), F.array().cast(f"array<{t}>")) for c, t in (("start", "long"), ("kind", "int"), ("end", "long"))]
-    clean = F.when(F.col("_spans").isNull(), F.col(text)).otherwise(blacken(F.coalesce(F.col(text), F.lit("")), *spans))
+    row, spans_name = free_name(docs, "_row"), free_name(docs, "_spans")
+    numbered = stage(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-texts")
+    found = secret_spans(numbered, row, text).filter(F.size("spans") > 0)
+    found = stage(found.select(F.col("doc_id").alias(row), F.col("spans").alias(spans_name)), "secrets")
+    both = numbered.join(found, row, "left")
+    spans = [F.coalesce(F.col(f"{spans_name}.{c}"), F.array().cast(f"array<{t}>")) for c, t in (("start", "long"), ("kind", "int"), ("end", "long"))]
+    clean = F.when(F.col(spans_name).isNull(), F.col(text)).otherwise(blacken(F.coalesce(F.col(text), F.lit("")), *spans))
     return both.select(*[clean.alias(c) if c == text else both[c] for c in docs.columns])

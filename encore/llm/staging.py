@@ -18,6 +18,14 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(BATCH_ROWS_CONF, str(BATCH_ROWS))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet below the shared checkpoint folder and read it back.
 

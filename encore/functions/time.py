@@ -66,7 +66,7 @@ def parse_instant(s: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH_NTZ))
 
 
-_UTC_TEXT = r"^\d{4}-\d{2}-\d{2}([ ]\d{2}:\d{2}:\d{2}(\.\d+)?|T\d{2}:\d{2}:\d{2}(\.\d+)?Z)$"
+_UTC_TEXT = r"^\d{4}-\d{2}-\d{2}([ ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?|T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z)$"
 _ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?Z$"
 
 
@@ -76,9 +76,9 @@ def _to_micros(s: Column) -> Column:
 
 
 def parse_utc_text(s: str | Column) -> Column:
-    """'YYYY-MM-DD HH:MM:SS[.ffffff]' or 'YYYY-MM-DDTHH:MM:SS[.ffffff]Z' as UTC TIMESTAMP_NTZ, else NULL."""
+    """'YYYY-MM-DD HH:MM:SS[.ffffff]' or 'YYYY-MM-DDTHH:MM:SS[.ffffff]Z' as UTC TIMESTAMP_NTZ, else NULL, also for longer fractions."""
     s = col_(s)
-    plain = F.regexp_replace(F.regexp_replace(_to_micros(s), "Z$", ""), "T", " ")
+    plain = F.regexp_replace(F.regexp_replace(s, "Z$", ""), "T", " ")
     return F.when(s.rlike(_UTC_TEXT), plain.try_cast("timestamp_ntz"))
 
 

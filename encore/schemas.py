@@ -120,15 +120,14 @@ TABLE_SCHEMAS = {
 }
 
 # Only the fields that are read from a "recently played" page.
-PLAYED_PAGE_BODY = (
-    "items array<struct<"
-    "played_at: string, "
-    "track: struct<id: string, name: string, duration_ms: bigint, "
+PLAYED_ITEM = (
+    "played_at string, "
+    "track struct<id: string, name: string, duration_ms: bigint, "
     "external_urls: struct<web: string>, "
     "artists: array<struct<id: string>>, "
-    "album: struct<id: string, name: string, artists: array<struct<name: string>>, images: array<struct<url: string>>>"
-    ">>>"
+    "album: struct<id: string, name: string, artists: array<struct<name: string>>, images: array<struct<url: string>>>>"
 )
+PLAYED_PAGE_BODY = f"items array<struct<{PLAYED_ITEM}>>"
 
 # Only the fields that are read from an artist lookup.
 ARTIST_BODY = "id string, name string, genres array<string>"

@@ -136,7 +136,7 @@ def type_archive_rows(text: DataFrame) -> DataFrame:
     half away from zero; the unreliable last column is dropped (NULL); empty strings become NULL.
     """
     played = parse_utc_text(F.col("played_at_utc"))
-    duration = F.round(F.col("song_duration_ms").try_cast("decimal(38,6)"), 0).try_cast("int")
+    duration = F.round(F.col("song_duration_ms").try_cast("decimal(38,18)"), 0).try_cast("int")
     return text.select(
         "listener_id",
         "file_path",

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.time import parse_instant, parse_iso_z
-from encore.schemas import ARTIST_BODY, PLAYED_PAGE_BODY, SAVED_PAGE_BODY
+from encore.schemas import ARTIST_BODY, PLAYED_ITEM, PLAYED_PAGE_BODY, SAVED_PAGE_BODY
 
 FLAT_PLAY_COLUMNS = [
     "listener_id",
@@ -44,6 +44,12 @@ def parse_object(body: Column, fields: str | None = None) -> Column:
     return F.when(F.size(parts) == 2, F.get(parts, 0))
 
 
+def played_items(body: Column) -> Column:
+    """The items of a recently-played page. If one does not have the declared form, they are parsed one by one."""
+    each = F.transform(parse_object(body, "items array<string>")["items"], lambda item: F.from_json(item, PLAYED_ITEM))
+    return F.coalesce(parse_object(body, PLAYED_PAGE_BODY)["items"], each)
+
+
 def flatten_plays(pages: DataFrame) -> DataFrame:
     """One typed play per item of each recently-played page row.
 
@@ -54,10 +60,10 @@ def flatten_plays(pages: DataFrame) -> DataFrame:
         "listener_id",
         "page_no",
         parse_instant(F.col("fetched_at_utc")).alias("fetched_at"),
-        parse_object(F.col("body"), PLAYED_PAGE_BODY).alias("j"),
+        played_items(F.col("body")).alias("items"),
     )
     items = parsed.select(
-        "listener_id", "page_no", "fetched_at", F.posexplode("j.items").alias("item_pos", "item")
+        "listener_id", "page_no", "fetched_at", F.posexplode("items").alias("item_pos", "item")
     )
     track = F.col("item.track")
     played_at_text = F.col("item.played_at")

@@ -1,9 +1,9 @@
 """License notices in documents, found by voting along diagonals.
 
 Every run of k words of every document is joined to the places where the license templates have it. Matches
-of one copy share the same offset between document and template, a diagonal. Votes are counted for each
-diagonal, neighbouring diagonals are merged where words were added or left out, and a span counts if
-it has enough of its template.
+of one copy share the same offset between document and template, a diagonal. Votes are collected for each
+diagonal, and neighbouring diagonals are merged, as words added, repeated or left out move the rest of a copy to another one.
+A span counts if it has enough of its template.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from encore.llm.staging import prepare_workers, stage
 from encore.llm.words import ALPHANUMERIC, shingles, split_words, text_slices
 
 GRAM_WORDS = 4
-#: Neighbouring diagonals differ by at most so many words and follow within so many.
-MAX_DRIFT, MAX_GAP = 8, 24
+#: Diagonals of one copy differ by at most so many words, and by at most half a template.
+MAX_DRIFT = 24
 MIN_COVERAGE = 0.6
 
 #: Phrases that name a license by themselves, wherever all their words stand together.
@@ -45,7 +45,7 @@ NOTICES = {
     "Public License as published by the Free Software Foundation",
     "cc-notice": "This work is licensed under a Creative Commons Attribution",
     "all-rights-reserved": "All rights reserved. No part of this publication may be reproduced",
-}
+}
 
 
 def template_places(phrases: Mapping[str, str] = PHRASES, notices: Mapping[str, str] = NOTICES) -> list[tuple]:
@@ -94,15 +94,29 @@ def license_spans(docs: DataFrame, id: str = "doc_id", text: str = "text") -> tu
     scanned = stage(scanned.withColumn("row", F.monotonically_increasing_id()), "license-hits")
 
     matches = scanned.filter(F.size("hits") > 0).select("row", F.inline("hits")).join(places, "gram")
-    diagonals = matches.groupBy("row", "template", "label", "phrase", "n_grams", "k", (F.col("place") - F.col("at")).alias("diagonal")).agg(
-        F.count("*").alias("votes"), F.min("place").alias("start"), (F.max("place") + F.max("k")).alias("end")
+    template = ["row", "template", "label", "phrase", "n_grams"]
+    diagonals = matches.groupBy(*template, (F.col("place") - F.col("at")).alias("diagonal")).agg(
+        F.collect_set("at").alias("votes"), F.min("place").alias("start"), (F.max("place") + F.max("k")).alias("end")
+    )
+    whole = diagonals.filter("phrase").filter(F.size("votes") == F.col("n_grams"))
+    whole = whole.select("row", "label", "phrase", F.col("start").alias("first_word"), "end", F.lit(1.0).alias("coverage"))
+
+    # Bands are twice as wide as the drift and overlap by half, so all diagonals of a copy meet in at least one.
+    drift = F.greatest(F.lit(1), F.least(F.lit(MAX_DRIFT), F.floor((F.col("n_grams") + GRAM_WORDS - 1) / 2)))
+    first = F.floor(F.col("diagonal") / drift)
+    bands = diagonals.filter("NOT phrase").withColumn("band", F.explode(F.array(first - 1, first)))
+    merged = bands.groupBy(*template, "band").agg(
+        (F.size(F.array_distinct(F.flatten(F.collect_list("votes")))) / F.col("n_grams")).alias("coverage"), F.min("start").alias("first_word"), F.max("end").alias("end")
     )
-    by_place = Window.partitionBy("row", "template").orderBy("start", "diagonal")
-    apart = (F.col("start") - F.lag("end").over(by_place) > MAX_GAP) | (F.abs(F.col("diagonal") - F.lag("diagonal").over(by_place)) > MAX_DRIFT)
-    parts = diagonals.withColumn("part", F.sum(F.when(F.col("phrase") | F.coalesce(apart, F.lit(True)), 1).otherwise(0)).over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
-    parts = parts.groupBy("row", "template", "label", "phrase", "n_grams", "part").agg(
-        F.least(F.lit(1.0), F.sum("votes") / F.first("n_grams")).alias("coverage"), F.min("start").alias("first_word"), F.max("end").alias("end")
+    # A copy found in two bands, or in part in one of them, is one span.
+    by_place = Window.partitionBy("row", "template").orderBy("first_word", "end")
+    reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first_word") >= reached, F.lit(True)).cast("int")
+    found = merged.filter(F.col("coverage") >= MIN_COVERAGE).withColumn("apart", apart)
+    copies = found.withColumn("copy", F.sum("apart").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
+    copies = copies.groupBy("row", "template", "label", "phrase", "copy").agg(
+        F.min("first_word").alias("first_word"), F.max("end").alias("end"), F.max("coverage").alias("coverage")
     )
-    enough = F.col("coverage") >= F.when(F.col("phrase"), 1.0).otherwise(MIN_COVERAGE)
-    spans = parts.filter(enough).select("row", "label", "phrase", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "coverage")
+    spans = whole.unionByName(copies.select(*whole.columns))
+    spans = spans.select("row", "label", "phrase", "first_word", (F.col("end") - F.col("first_word")).alias("n_words"), "coverage")
     return scanned.select("row", "doc_id", "n_words"), spans

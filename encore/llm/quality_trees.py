@@ -24,7 +24,7 @@ TRAINING_ROWS = 50_000
 BINS, DEPTH, TREES, RATE = 64, 4, 60, 0.15
 STATISTICS = (
     "log_bytes", "mean_word", "upper", "digit", "symbol", "beyond_ascii", "blank", "distinct_words", "distinct_lines", "words_a_line", "alphanumeric_words", "log_words",
-)
+)
 
 _NOT_NEWLINE = np.ones(256, bool)
 _NOT_NEWLINE[0x0A] = False
@@ -48,7 +48,7 @@ def text_statistics(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             shingle_sets(words, 1).counts / n, shingle_sets(lines, 1).counts / n_lines, words.counts / n_lines, plain.counts / n, np.log1p(words.counts),
         ],
         axis=1,
-    )
+    )
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -94,7 +94,7 @@ def _write_block(block: int, pieces: list[tuple[int | None, int, np.ndarray]], c
         yield {
             "block": block, "matrix": k, "n_sequences": len(rows), "n_tokens": sum(x[-1] for x in ends), "ids": ids.tobytes(), "positions": positions.tobytes(),
             "cu_seqlens": ends, "doc_ids": [[pieces[p][0] for p in m] for m in rows], "starts": [[pieces[p][1] for p in m] for m in rows],
-        }
+        }
 
 
 def pack_token_blocks(
@@ -124,7 +124,7 @@ def pack_token_blocks(
             ("block", pa.int64()), ("matrix", pa.int32()), ("n_sequences", pa.int32()), ("n_tokens", pa.int64()), ("ids", pa.binary()), ("positions", pa.binary()),
             ("cu_seqlens", pa.list_(pa.list_(pa.int32()))), ("doc_ids", pa.list_(pa.list_(pa.int64()))), ("starts", pa.list_(pa.list_(pa.int64()))),
         ]
-    )
+    )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from encore.llm.contamination import contaminated_words
 from encore.llm import embedding_links
 from encore.llm.embedding_links import linked_embeddings, pivot_cells
 from encore.llm.language_id import fit_language_model, score_texts
-from encore.llm.license_spans import license_spans
+from encore.llm.license_spans import NOTICES, license_spans
 from encore.llm.near_duplicates import least_matches, near_duplicates
 from encore.llm.pattern_packing import pack_by_patterns, plan_packing
 from encore.llm.quality_trees import fit_trees
@@ -98,6 +99,31 @@ def test_license_phrases_are_found_at_every_place(spark):
     assert sorted(map(tuple, found)) == [(0, "apache", 6), (0, "mit", 2), (0, "mit", 4), (3, "cc-by", 0), (3, "cc-by", 2)]
 
 
+def test_notices_with_added_repeated_or_missing_words_are_found_once(spark):
+    mit = NOTICES["mit-text"].split()
+    half = len(mit) // 2
+    texts = {
+        0: mit,
+        1: mit[:half] + mit[half - 5 : half] + mit[half:],
+        2: mit[:half] + mit[:5] + mit[half:],
+        3: ["x"] * 30 + mit[:20] + ["so", "it", "is"] + mit[20:40] + ["and", "on"] + mit[40:],
+        4: mit[:half] + mit[half + 7 :],
+        5: mit + mit,
+        6: mit[: half - 10],
+        7: sorted(mit),
+        8: NOTICES["cc-notice"].split() * 3,
+        9: ["word"] * 50_000 + mit,
+        10: [],
+    }
+    rows = [(i, " ".join(words), "clash") for i, words in texts.items()] + [(0, " ".join(mit), None), (11, None, None)]
+    rows, spans = license_spans(spark.createDataFrame(rows, "doc_id long, text string, label string"))
+    assert rows.count() == 13
+    found = Counter((r.doc_id, r.label) for r in rows.join(spans, "row").filter("NOT phrase").collect())
+    assert found == {(0, "mit-text"): 2, (5, "mit-text"): 2, (8, "cc-notice"): 3} | {(i, "mit-text"): 1 for i in (1, 2, 3, 4, 9)}
+    rows, spans = license_spans(spark.createDataFrame([], "doc_id long, text string"))
+    assert rows.isEmpty() and spans.isEmpty()
+
+
 def test_weak_parts_count_only_together(spark):
     key = "aB3" + "dE5fG7hJ9k" * 3 + "Lm1nP2q"
     texts = [f"{key}", f"https://db.example/x {key}", f"https://db.example/x {'- ' * 400}{key}", 'é token = "abcdefgh1"', None]

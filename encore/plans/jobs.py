@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import DEFAULT_TZ
-from encore.operators import adhoc, affinity, archive, dimensions, genre_history, ingest, marts, quality, reach, reports, sessions
+from encore.operators import (
+    adhoc, affinity, archive, dimensions, genre_history, ingest, marts, quality, reach, reconciliation, reports, sessions, songs, weekly,
+)
 from encore.plans import build
 from encore.session import scratch_path, staged
 from encore.sources import csv_files, pages, storage
@@ -257,6 +259,18 @@ def weekly_summary(spark: SparkSession, root: str, as_of: str = AS_OF, limit: in
     return adhoc.weekly_summary(_t(spark, root, "play_log"), _t(spark, root, "artist_genres"), as_of, limit)
 
 
+def weekly_changes(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    return weekly.weekly_changes(_t(spark, root, "play_log"), _t(spark, root, "artist_genres"), as_of)
+
+
+def weekly_charts(spark: SparkSession, root: str, limit: int = weekly.CHART_SIZE) -> DataFrame:
+    return weekly.weekly_charts(_t(spark, root, "play_log"), limit)
+
+
+def song_versions(spark: SparkSession, root: str) -> DataFrame:
+    return songs.song_versions(staged(songs.track_listeners(_t(spark, root, "play_log")), "track-listeners"))
+
+
 def weekly_summary_release(
     spark: SparkSession, root: str, as_of: str = AS_OF, now: str = NOW, published: str | None = None
 ) -> DataFrame:
@@ -360,6 +374,11 @@ def archive_rows(spark: SparkSession, root: str) -> DataFrame:
     return csv_files.type_archive_rows(_t(spark, root, "play_archive"))
 
 
+def play_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the play table lacks plays that were landed or archived."""
+    return reconciliation.play_reconciliation(_t(spark, root, "play_log"), flatten_plays(spark, root), archive_rows(spark, root))
+
+
 def archive_misfiled_rows(spark: SparkSession, root: str) -> DataFrame:
     return archive.archive_misfiled_rows(archive_rows(spark, root))
 
@@ -390,6 +409,18 @@ def saved_tracks_refresh(spark: SparkSession, root: str, target: str | None = No
     ).select("listener_id", "track_id", "song_name", "artist_name", "album_name", "added_at_utc", "last_updated_datetime_utc")
 
 
+def listener_erasure(spark: SparkSession, root: str, listener_ids=None, out: str | None = None) -> DataFrame:
+    """Store everything anew under `out` without the given listeners (by default the one with the least id), and count."""
+    from encore.plans import erasure
+
+    tables = {name: _t(spark, root, name) for name in erasure.PERSONAL_TABLES}
+    if listener_ids is None:
+        least = tables["listeners"].agg(F.min("listener_id")).first()[0]
+        listener_ids = [] if least is None else [least]
+    target = out or scratch_path(spark, "without-listeners")
+    return erasure.erase_listeners(spark, tables, _t(spark, root, "artist_genres"), listener_ids, target, AS_OF)
+
+
 def play_archive_write(spark: SparkSession, root: str, archive_root: str | None = None) -> DataFrame:
     """Append the winning landed plays to a CSV archive split by UTC day and read it back."""
     target = archive_root or scratch_path(spark, "play-archive")

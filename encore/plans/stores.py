@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.operators import archive, dimensions, ingest
+from encore.operators import archive, dimensions, ingest, songs
 from encore.schemas import PLAYS
 from encore.session import scratch_path, staged
 from encore.sources import archive_files, csv_files, storage
@@ -197,6 +197,12 @@ def restore_play_store(spark: SparkSession, store: str, archive_root: str) -> Da
     return inserted
 
 
+def repair_days(spark: SparkSession, store: str, days: list[str], usual: DataFrame) -> None:
+    """Fill missing details of the stored plays of some UTC days (see `songs.repair_details`); their new rows are staged first."""
+    mended = staged(songs.repair_details(read_days(spark, store, days), usual), "repaired-days")
+    _write_days(mended, store, "overwrite", dynamic=True)
+
+
 def compact_archive(spark: SparkSession, archive_root: str, new_root: str, pointer: str) -> DataFrame:
     """Rewrite the archive under `new_root`, each play once in its own day's file, then switch `pointer`.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from encore.plans import build, release, stores
+from encore.plans import build, erasure, release, repair, stores
 from encore.schemas import EXCLUDED
 from encore.sources import csv_files
 from tests.helpers import genres, no_exclusions, plays, ts
@@ -85,3 +86,55 @@ def test_only_listeners_with_sound_data_are_published(spark, tmp_dir):
     # Releasing the week again replaces it, also if nobody passes any more.
     release.release_weekly_summary(spark, plays(spark, good[:1] + [{**bad[0], "listener_id": 0}]), *args)
     assert release.read_published(spark, f"{tmp_dir}/out").isEmpty()
+
+
+def test_missing_details_come_from_other_plays_of_the_song(spark, tmp_dir, monkeypatch):
+    def play(day: int, **values):
+        return {"played_at_utc": ts(f"2024-01-{day:02d} 12:00:00"), **values}
+
+    lacking = {"song_name": None, "artist_name": None, "song_duration_ms": None, "artist_id": None, "track_id": None}
+    log = plays(spark, [
+        play(1, **lacking), play(2, song_name="B", song_duration_ms=0), play(3, song_name="A", artist_id="a2"), play(4, song_name="", artist_id="a2"),
+        play(5, song_link="", **lacking), play(6, song_link=None, **lacking), play(7, song_link="LINK", **lacking),
+    ])
+    artists, flags = genres(spark, [("a1", "Artist", "rock"), ("a2", "Artist", "pop")]), no_exclusions(spark)
+    stores.init_play_store(log, f"{tmp_dir}/plays")
+    build.build_marts(spark, log, flags, artists, f"{tmp_dir}/marts", "2024-03-10")
+
+    def run():
+        return repair.repair_play_details(spark, f"{tmp_dir}/plays", flags, artists, f"{tmp_dir}/marts", "2024-03-10")
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(build, "refresh_marts", stop)
+        run()
+    assert run() == ["2024-01-01"] and run() == []
+    got = stores.read_play_store(spark, f"{tmp_dir}/plays")
+    first = got.orderBy("played_at_utc").first()
+    assert (first.song_name, first.artist_name, first.song_duration_ms, first.artist_id, first.track_id) == ("A", "Artist", 60000, "a2", "t1")
+    others = "played_date_utc > '2024-01-01'"
+    assert sorted(map(repr, got.filter(others).collect())) == sorted(map(repr, log.filter(others).collect()))
+    build.build_marts(spark, got, flags, artists, f"{tmp_dir}/fresh", "2024-03-10")
+    for table in TABLES:
+        old, new = (spark.read.parquet(f"{tmp_dir}/{k}/{table}") for k in ("marts", "fresh"))
+        assert sorted(map(repr, old.collect())) == sorted(map(repr, new.select(*old.columns).collect()))
+
+
+def test_erased_listeners_are_in_no_new_table_or_file(spark, data_dir, tmp_dir):
+    from encore.plans import jobs
+    from encore.sources.tables import read_table
+
+    small = str(data_dir / "sf0.001")
+    gone = [read_table(spark, small, "play_log").agg(F.max("listener_id")).first()[0]]
+    found = jobs.listener_erasure(spark, small, [*gone, -5], f"{tmp_dir}/new").collect()
+    assert {r.table_name for r in found} == set(erasure.PERSONAL_TABLES)
+    assert all(r.rows_before == r.rows_removed + r.rows_after for r in found) and any(r.rows_removed for r in found)
+    again = jobs.listener_erasure(spark, small, gone, f"{tmp_dir}/again")
+    assert sorted(again.collect()) == sorted(found)
+    files = [os.path.join(d, f) for d, _, names in os.walk(f"{tmp_dir}/new/files") for f in names]
+    assert files and not [f for f in files if any(f"/archive/{k}/" in f for k in gone)]
+    before = jobs.fact(spark, small).filter(~F.col("listener_id").isin(gone))
+    after = build.read_fact(spark, f"{tmp_dir}/new/marts")
+    assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()

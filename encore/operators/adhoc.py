@@ -9,11 +9,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.ranking import asc_nulls_last, top_k
-from encore.functions.time import monday_of
 from encore.operators import LISTENER
 
 
@@ -191,52 +190,38 @@ def weekly_summary(plays: DataFrame, genres: DataFrame, as_of, limit: int = 20,
     Sections: 'total' (plays, days), 'artist', 'song', 'genre' (top `limit` each) and 'day'
     (plays per date). These are the numbers a weekly digest is written from.
     """
-    week_start = F.date_sub(monday_of(F.lit(str(as_of)).cast("date")), 7)
+    week_start = F.lit(summary_week_start(as_of))
     week = plays.filter(F.col("played_date_utc").between(week_start, F.date_add(week_start, 6)))
-    out = [*keys, "week_start", "section", "rank", "label", "value"]
-
-    def section(name: str, df: DataFrame, label) -> DataFrame:
-        return df.select(
-            *keys,
-            week_start.alias("week_start"),
-            F.lit(name).alias("section"),
-            F.col("rank").cast("int").alias("rank"),
-            label.cast("string").alias("label"),
-            F.col("value").cast("bigint").alias("value"),
-        )
-
-    totals = week.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("plays"), F.countDistinct("played_date_utc").alias("days")
-    )
-    total_rows = totals.select(
-        *keys, F.inline(F.array(
-            F.struct(F.lit(1).alias("rank"), F.lit("plays").alias("label"), F.col("plays").alias("value")),
-            F.struct(F.lit(2).alias("rank"), F.lit("days").alias("label"), F.col("days").alias("value")),
-        ))
-    )
-
-    def ranked(df: DataFrame, group: list[str]) -> DataFrame:
-        counts = df.groupBy(*keys, *group).agg(F.count(F.lit(1)).alias("value"))
-        return top_k(counts, keys, [F.col("value").desc(), *asc_nulls_last(group)], limit)
-
-    artists = ranked(week, ["artist_name", "artist_id"])
-    songs = ranked(week, ["song_name", "artist_name", "track_id"])
-    genre_rows = ranked(_with_genre(week, genres), ["genre"])
-    days = week.groupBy(*keys, "played_date_utc").agg(F.count(F.lit(1)).alias("value"))
-    days = days.withColumn(
-        "rank", F.row_number().over(Window.partitionBy(*keys).orderBy("played_date_utc"))
+    names = ["artist_name", "artist_id", "song_name", "track_id"]
+    counts = week.groupBy(*keys, "played_date_utc", *names).agg(F.count(F.lit(1)).alias("n"))
+    genre = F.when(F.col("artist_genre") != "", F.col("artist_genre")).alias("genre")
+    known = counts.join(genres.select("artist_id", genre), "artist_id", "left")
+
+    def item(section: str, label: Column, *ties: str) -> Column:
+        """What a play counts towards; `ties` tell items with the same label apart and order them."""
+        more = [F.col(c) for c in ties] + [F.lit(None).cast("string")] * (2 - len(ties))
+        return F.struct(F.lit(section).alias("section"), label.alias("label"), more[0].alias("tie1"), more[1].alias("tie2"))
+
+    date = F.date_format("played_date_utc", "yyyy-MM-dd")
+    items = F.array(
+        item("total", F.lit("plays")),
+        item("artist", F.col("artist_name"), "artist_id"),
+        item("song", F.col("song_name"), "artist_name", "track_id"),
+        item("genre", F.col("genre")),
+        item("day", date),
     )
-    parts = [
-        section("total", total_rows, F.col("label")),
-        section("artist", artists, F.col("artist_name")),
-        section("song", songs, F.col("song_name")),
-        section("genre", genre_rows, F.col("genre")),
-        section("day", days, F.date_format("played_date_utc", "yyyy-MM-dd")),
-    ]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result.select(*out)
+    found = known.select(*keys, "n", F.inline(items)).filter((F.col("section") != "genre") | F.col("label").isNotNull())
+    sums = found.groupBy(*keys, "section", "label", "tie1", "tie2").agg(F.sum("n").alias("value"))
+    # Days keep their order and all count; the other sections list the most played first.
+    most_played = F.when(F.col("section") != "day", -F.col("value"))
+    order = Window.partitionBy(*keys, "section").orderBy(most_played, *asc_nulls_last(["label", "tie1", "tie2"]))
+    ranked = sums.withColumn("rank", F.row_number().over(order)).filter((F.col("rank") <= limit) | F.col("section").isin("total", "day"))
+    # The last day's rank is the number of days.
+    days = F.struct(F.lit("total").alias("section"), F.lit(2).alias("rank"), F.lit("days").alias("label"), F.col("rank").cast("bigint").alias("value"))
+    own = F.struct("section", "rank", "label", "value")
+    last_day = (F.col("section") == "day") & (F.col("rank") == F.max("rank").over(Window.partitionBy(*keys, "section")))
+    rows = ranked.withColumn("last_day", last_day).select(*keys, F.inline(F.when(F.col("last_day"), F.array(own, days)).otherwise(F.array(own))))
+    return rows.select(*keys, week_start.alias("week_start"), "section", "rank", "label", "value")
 
 
 def missing_genre_artists(plays: DataFrame, genres: DataFrame) -> DataFrame:

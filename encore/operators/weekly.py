@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from encore.functions.ranking import top_k
 from encore.functions.time import monday_of
-from encore.operators.adhoc import LISTENER, summary_week_start
+from encore.operators import LISTENER
+from encore.operators.adhoc import summary_week_start
 
 CHART_SIZE = 100
 WEEK = 7

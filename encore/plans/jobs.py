@@ -75,11 +75,11 @@ def global_hour_of_week(spark: SparkSession, root: str, marts_dir: str | None =
 
 
 def latest_streak(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
-    return reports.latest_streak(fact(spark, root, marts_dir=marts_dir))
+    return reports.latest_streak(fact(spark, root, marts_dir=marts_dir, with_genres=False))
 
 
 def all_streaks(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
-    return reports.all_streaks(fact(spark, root, marts_dir=marts_dir))
+    return reports.all_streaks(fact(spark, root, marts_dir=marts_dir, with_genres=False))
 
 
 def most_listened(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
@@ -87,7 +87,7 @@ def most_listened(spark: SparkSession, root: str, marts_dir: str | None = None)
 
 
 def new_discoveries(spark: SparkSession, root: str, as_of: str = AS_OF, marts_dir: str | None = None) -> DataFrame:
-    return reports.new_discoveries(fact(spark, root, marts_dir=marts_dir), as_of)
+    return reports.new_discoveries(fact(spark, root, marts_dir=marts_dir, with_genres=False), as_of)
 
 
 def recently_listened(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
@@ -95,7 +95,7 @@ def recently_listened(spark: SparkSession, root: str, marts_dir: str | None = No
 
 
 def monthly_listening(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:
-    return reports.monthly_listening(fact(spark, root, marts_dir=marts_dir))
+    return reports.monthly_listening(fact(spark, root, marts_dir=marts_dir, with_genres=False))
 
 
 def yearly_recap(spark: SparkSession, root: str, marts_dir: str | None = None) -> DataFrame:

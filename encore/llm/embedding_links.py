@@ -1,9 +1,10 @@
-"""Near-duplicate embeddings with equal labels, by comparison in cells.
+"""Near-duplicate embeddings with equal labels, by search in flat, robustly pruned neighbour graphs.
 
 Equal vectors are one class. Each vector of a label belongs to the cell of its nearest pivot, and also visits the later
-cells that may hold a vector within the range, so that every pair to be linked meets in exactly one cell. A task compares
-a cell's vectors in double precision, some rows at a time: a matrix product over a cell costs little, and unlike a
-search in a neighbour graph it misses no pair between dense groups.
+cells that may hold a vector within the range, so that every pair to be linked meets in exactly one cell. A task builds
+a neighbour graph over its cell, searches it from every vector, and confirms in double precision what it finds. To
+measure recall, it also compares some vectors with the whole cell. Where the search missed one of their links, the
+whole cell is compared in that way.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 from encore.llm.components import connected_components
 from encore.llm.pair_cells import CELL_KEYS, Forest, cells
 from encore.llm.staging import prepare_workers, stage
+from encore.llm.vector_graph import VectorGraph
 
 LEAST_COSINE = 0.98
 #: Vectors around a pivot, on average; pivots in all; vectors of a cell that one task compares with as many others.
 PIVOT_VECTORS, MAX_PIVOTS, BLOCK_VECTORS = 8192, 8192, 8192
-#: Vectors compared with their cell at a time.
+#: Vectors searched for, or compared with their cell, at a time; as many of each cell are audited.
 QUERIES = 256
+AUDIT = ("n_audited", "n_reached")
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -59,38 +62,61 @@ def _deal(members: DataFrame) -> DataFrame:
     return dealt.repartition(*CELL_KEYS).sortWithinPartitions(*CELL_KEYS)
 
 
+class _Cell:
+    """The unit vectors of a cell, and which two of them are to be compared here."""
+
+    def __init__(self, cell: pa.Table):
+        self.x, self.blocks = _matrix(cell["embedding"]), cell["block"].to_numpy()
+        first, second = (cell[c][0].as_py() for c in ("cell_a", "cell_b"))
+        self.one_block, self.rows, self.mates = first == second, np.flatnonzero(self.blocks == first), self.blocks == second
+
+    def links(self, rows: np.ndarray, graph: VectorGraph | None) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a vector of `rows` and a linked one, found in the graph or, without it, by comparison with all."""
+        if graph:
+            q, other = graph.within(rows, LEAST_COSINE)
+            sure = np.einsum("nd,nd->n", self.x[rows[q]], self.x[other]) >= LEAST_COSINE
+            q, other = q[sure], other[sure]
+        else:
+            q, other = np.nonzero(self.x[rows] @ self.x.T >= LEAST_COSINE)
+        here = self.mates[other] & (other != rows[q])
+        return rows[q[here]], other[here]
+
+
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for cell in cells(batches):
-        ids, blocks, weight = (cell[c].to_numpy() for c in ("id", "block", "copies"))
-        x, one_block = _matrix(cell["embedding"]), cell["cell_a"][0] == cell["cell_b"][0]
-        left, right = (np.flatnonzero(blocks == cell[c][0].as_py()) for c in ("cell_a", "cell_b"))
-        links, forest = np.zeros(len(ids), np.int64), Forest(blocks, one_block)
-        for a in range(0, len(left), QUERIES):
-            rows, others = left[a : a + QUERIES], left[a:] if one_block else right
-            near = x[rows] @ x[others].T >= LEAST_COSINE
-            if one_block:
-                near = np.triu(near, 1)
-            q, other = np.nonzero(near)
-            np.add.at(links, rows[q], weight[others[other]])
-            np.add.at(links, others[other], weight[rows[q]])
-            for i in np.flatnonzero(near.any(1)):
-                partners = others[near[i]]
-                partners = partners[forest.root[partners] != forest.root[rows[i]]]
+    for table in cells(batches):
+        ids, weight, cell = table["id"].to_numpy(), table["copies"].to_numpy(), _Cell(table)
+        rng = np.random.default_rng(len(ids))
+        graph = VectorGraph(cell.x, rng)
+        audited = rng.permutation(cell.rows)[:QUERIES]
+        there, reached = (np.bincount(cell.links(audited, g)[0], minlength=len(ids)) for g in (None, graph))
+        if (reached < there).any():
+            graph = None
+        links, forest = np.zeros(len(ids), np.int64), Forest(cell.blocks, cell.one_block)
+        for a in range(0, len(cell.rows), QUERIES):
+            row, other = cell.links(cell.rows[a : a + QUERIES], graph)
+            if cell.one_block:
+                row, other = row[other > row], other[other > row]
+            np.add.at(links, row, weight[other])
+            np.add.at(links, other, weight[row])
+            starts = np.flatnonzero(np.diff(row, prepend=-1))
+            for i, partners in zip(row[starts], np.split(other, starts[1:]), strict=False):
+                partners = partners[forest.root[partners] != forest.root[i]]
                 if len(partners):
-                    forest.link(int(rows[i]), partners)
+                    forest.link(int(i), partners)
         joined = np.array(forest.links, int).reshape(-1, 2)
-        some = np.flatnonzero(links)
-        yield pa.record_batch(
-            [pa.array(np.concatenate([ids[some], ids[joined[:, 0]]])), pa.array(np.concatenate([links[some], 0 * joined[:, 0]])), pa.array(np.concatenate([ids[some], ids[joined[:, 1]]]))],
-            ["a", "n_links", "b"],
-        )
+        some = np.flatnonzero(links + there)
+        none = np.zeros(len(joined), int)
+        columns = (ids[some], ids[joined[:, 0]]), (ids[some], ids[joined[:, 1]]), (links[some], none), (there[some], none), (reached[some], none)
+        yield pa.record_batch([pa.array(np.concatenate(c)) for c in columns], ["a", "b", "n_links", "n_audited", "n_reached"])
 
 
 def linked_embeddings(vectors: DataFrame, id: str = "vec_id", embedding: str = "embedding", label: str = "label") -> DataFrame:
     """Link vectors of equal label whose cosine is at least 0.98.
 
     Returns a row per input row: `vec_id`, `n_links` (other vectors linked directly), `component_id` (the smallest id it
-    can reach, its own included) and `kept` (it is that vector). Vectors that are null, empty or zero, hold a null or non-finite
+    can reach, its own included), `kept` (it is that vector), and the recall of the graph search on this row: `n_audited`
+    (different vectors linked to it by comparison with whole cells; 0 if it was not drawn for that) and `n_reached` (how many of
+    them the search found). Vectors that are null, empty or zero, hold a null or non-finite
     component, or lack a label or id link with nothing and are kept. Vectors of another length than most of the
     label's are compared among themselves. Other rows with the same id count as other vectors; other columns are ignored.
     """
@@ -131,13 +157,15 @@ def linked_embeddings(vectors: DataFrame, id: str = "vec_id", embedding: str = "
     members = stage(classes.select(F.col("same").alias("id"), "copies", "embedding", groups("kind", "embedding").alias("groups")), "pivot-members")
     members = members.select("id", "copies", "embedding", F.posexplode("groups").alias("place", "group")).withColumn("own", F.col("place") == 0).drop("place")
     spread = _deal(members)
-    found = stage(spread.mapInArrow(_search, "a long, n_links long, b long"), "vector-links")
+    found = stage(spread.mapInArrow(_search, "a long, b long, n_links long, n_audited long, n_reached long"), "vector-links")
 
-    counts = found.groupBy(F.col("a").alias("same")).agg(F.sum("n_links").alias("others"))
+    counts = found.groupBy(F.col("a").alias("same")).agg(F.sum("n_links").alias("others"), *[F.sum(c).alias(c) for c in AUDIT])
     linked = connected_components(found.select("a", "b")).select(F.col("id").alias("same"), F.col("component").alias("part"))
     parts = classes.select("same", "least", "copies").join(linked, "same", "left").withColumn("part", F.coalesce("part", "same"))
     least = parts.groupBy("part").agg(F.min("least").alias("component_id"))
-    known = parts.join(least, "part").join(counts, "same", "left").select("same", "component_id", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    out = rows.select("vec_id", "same").join(known, "same", "left")
-    out = out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-    return out.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    n_links = (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    known = parts.join(least, "part").join(counts, "same", "left").select("same", "component_id", n_links, *AUDIT)
+    out = rows.select("vec_id", "same").join(known, "same", "left").withColumn("component_id", F.coalesce("component_id", "vec_id"))
+    kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)).alias("kept")
+    n_links, *audit = (F.coalesce(c, F.lit(0)).alias(c) for c in ("n_links", *AUDIT))
+    return out.select("vec_id", n_links, "component_id", kept, *audit)

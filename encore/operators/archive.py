@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.functions.time import parse_utc_text
 from encore.schemas import PLAY_COLUMNS
 
 KEY = ["listener_id", "played_at_utc"]
@@ -37,19 +38,16 @@ def archive_misfiled_rows(typed: DataFrame) -> DataFrame:
     )
 
 
-def archive_compaction(text: DataFrame, typed: DataFrame) -> DataFrame:
+def archive_compaction(text: DataFrame) -> DataFrame:
     """The compacted archive: one row per play, in the file of its own UTC day, numbered by play time.
 
-    The kept copy of a play is the one with the smallest file path, then line number; its
-    twelve original text fields are carried unchanged. `text` and `typed` are the same archive
-    rows as text and as typed plays (joined on file path and line number).
+    `text` holds the archive's rows as text. The kept copy of a play is the one with the smallest file path, then line
+    number; its twelve text fields are carried unchanged. Rows without a readable play time are left out.
     """
-    keyed = typed.filter(F.col("played_at_utc").isNotNull()).select("file_path", "line_no", *KEY)
-    kept = keyed.groupBy(*KEY).agg(F.min(F.struct("file_path", "line_no")).alias("k")).select(
-        *KEY, F.col("k.file_path").alias("file_path"), F.col("k.line_no").alias("line_no")
-    )
-    src = text.select("file_path", "line_no", *[F.col(c).alias(f"t_{c}") for c in PLAY_COLUMNS])
-    rows = kept.join(src, ["file_path", "line_no"], "inner")
+    fields = F.struct(*PLAY_COLUMNS).alias("fields")
+    copies = text.select("listener_id", "file_path", "line_no", parse_utc_text(F.col("played_at_utc")).alias("played_at_utc"), fields)
+    first = F.min_by("fields", F.struct("file_path", "line_no")).alias("fields")
+    rows = copies.filter(F.col("played_at_utc").isNotNull()).groupBy(*KEY).agg(first)
     day = F.to_date("played_at_utc")
     new_path = F.concat(
         F.lit("archive/"),
@@ -68,5 +66,5 @@ def archive_compaction(text: DataFrame, typed: DataFrame) -> DataFrame:
         "listener_id",
         F.col("new_path").alias("file_path"),
         F.row_number().over(w).cast("int").alias("line_no"),
-        *[F.col(f"t_{c}").alias(c) for c in PLAY_COLUMNS],
+        "fields.*",
     )

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions.numeric import MS_PER_MINUTE, minutes, round_div
-from encore.functions.ranking import asc_nulls_last
 from encore.functions.time import day_label, midnight, monday_of
 from encore.operators import LISTENER
 
@@ -256,39 +255,47 @@ def monthly_listening(fact: DataFrame, keys: Sequence[str] = LISTENER) -> DataFr
     )
 
 
-def _top_label(fact: DataFrame, keys: Sequence[str], group: Sequence[str], label: str, alias: str) -> DataFrame:
-    counts = fact.groupBy(*keys, *group).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*keys).orderBy(F.col("n").desc(), *asc_nulls_last(group))
-    return counts.withColumn("r", F.row_number().over(w)).filter("r = 1").select(*keys, F.col(label).alias(alias))
+def _longest_run(dates: Column) -> Column:
+    """Length of the longest run of consecutive days in an array of distinct dates."""
+    none = F.struct(F.lit(None).cast("date").alias("day"), F.lit(0).cast("bigint").alias("run"), F.lit(0).cast("bigint").alias("best"))
+
+    def extend(so_far: Column, day: Column) -> Column:
+        run = F.when(so_far["day"] == F.date_sub(day, 1), so_far["run"] + 1).otherwise(F.lit(1).cast("bigint"))
+        return F.struct(day.alias("day"), run.alias("run"), F.greatest(so_far["best"], run).alias("best"))
+
+    return F.aggregate(F.array_sort(dates), none, extend, lambda last: last["best"])
 
 
 def yearly_recap(fact: DataFrame, keys: Sequence[str] = LISTENER) -> DataFrame:
-    """Per listener and local year: totals, top artist, song and genre, and the longest daily streak."""
+    """Per listener and local year: totals, top artist, song and genre, and the longest daily streak.
+
+    Every play counts towards four items: its artist, song, genre and day. So the fact is read once, and a year is put
+    together from one row per item. Only the days of a year, at most 366, are gathered in a list.
+    """
     yk = [*keys, "played_at_year"]
-    totals = fact.groupBy(*yk).agg(
-        F.count(F.lit(1)).alias("plays"),
-        _minutes_sum().alias("minutes"),
-        F.countDistinct("played_date").alias("active_days"),
-    )
-    top_artist = _top_label(fact, yk, ["artist_name", "artist_id"], "artist_name", "top_artist")
-    top_song = _top_label(fact, yk, ["song_name", "artist_name", "track_id"], "song_name", "top_song")
-    genres = fact.filter(F.col("artist_genre").isNotNull() & (F.col("artist_genre") != ""))
-    top_genre = _top_label(genres, yk, ["artist_genre"], "artist_genre", "top_genre")
-    dates = fact.select(*yk, "played_date").distinct()
-    w = Window.partitionBy(*yk).orderBy("played_date")
-    runs = (
-        dates.withColumn("island", F.date_sub("played_date", F.row_number().over(w).cast("int")))
-        .groupBy(*yk, "island")
-        .agg(F.count(F.lit(1)).alias("len"))
-        .groupBy(*yk)
-        .agg(F.max("len").alias("longest_streak"))
-    )
-    return (
-        totals.join(top_artist, yk, "left")
-        .join(top_song, yk, "left")
-        .join(top_genre, yk, "left")
-        .join(runs, yk, "left")
-        .select(*yk, "plays", "minutes", "active_days", "top_artist", "top_song", "top_genre", "longest_streak")
+    groups = {"artist": ["artist_name", "artist_id"], "song": ["song_name", "artist_name", "track_id"], "genre": ["artist_genre"], "day": []}
+
+    def item(section: str, names: list[str]) -> Column:
+        texts = [F.col(c) for c in names] + [F.lit(None).cast("string")] * (3 - len(names))
+        day = F.when(F.lit(section == "day"), F.col("played_date"))
+        return F.struct(F.lit(section).alias("section"), day.alias("day"), *[t.alias(f"name{i}") for i, t in enumerate(texts)])
+
+    items = fact.select(*yk, "song_duration_ms", F.inline(F.array(*[item(*g) for g in groups.items()])))
+    items = items.filter((F.col("section") != "genre") | (F.col("name0") != ""))
+    names = ["name0", "name1", "name2"]
+    counts = items.groupBy(*yk, "section", "day", *names).agg(F.count(F.lit(1)).alias("n"), F.sum("song_duration_ms").alias("ms"))
+    # Most plays first, then names in order, missing ones last.
+    order = F.struct(-F.col("n"), *[c for name in names for c in (F.col(name).isNull(), F.col(name))])
+
+    def of(section: str, value: Column) -> Column:
+        return F.when(F.col("section") == section, value)
+
+    return counts.groupBy(*yk).agg(
+        F.sum(of("day", F.col("n"))).alias("plays"),
+        minutes(F.sum(of("day", F.col("ms")))).alias("minutes"),
+        F.count("day").alias("active_days"),
+        *[F.min_by("name0", of(section, order)).alias(f"top_{section}") for section in ("artist", "song", "genre")],
+        _longest_run(F.collect_list("day")).alias("longest_streak"),
     )
 
 

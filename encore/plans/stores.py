@@ -173,7 +173,7 @@ def backfill_play_store(spark: SparkSession, store: str, archive_root: str) -> D
 
     Returns the inserted rows as written.
     """
-    typed = csv_files.read_play_archive(spark, archive_root)
+    typed = staged(csv_files.read_play_archive(spark, archive_root), "archived-plays")
     # Only the stored days the archive covers are compared (partition values, bounded by the calendar).
     stored = read_days(spark, store, days_of(typed)).select(*STORED)
     rows = ingest.backfill_rows(stored, typed)
@@ -208,9 +208,7 @@ def compact_archive(spark: SparkSession, archive_root: str, new_root: str, point
 
     Returns the compacted rows read back from the new files.
     """
-    text = csv_files.scan_archive(spark, archive_root)
-    typed = csv_files.type_archive_rows(text)
-    rows = archive.archive_compaction(text, typed)
+    rows = archive.archive_compaction(csv_files.scan_archive(spark, archive_root))
     written = archive_files.write_archive_files(rows, new_root)
     written.agg(F.sum("lines")).collect()
     archive_files.commit_root(pointer, new_root)

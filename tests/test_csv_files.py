@@ -113,7 +113,7 @@ def test_compaction_keeps_each_play_once_in_its_own_day(spark, tmp_dir):
         _line(1, "archive/1/2024/01/2024-01-02.csv", 3, "bad time"),
     ]
     text = _archive_text(spark, rows)
-    got = archive.archive_compaction(text, csv_files.type_archive_rows(text)).collect()
+    got = archive.archive_compaction(text).collect()
     assert sorted((r.file_path, r.line_no, r.played_at_utc, r.song_name) for r in got) == [
         ("archive/1/2024/01/2024-01-01.csv", 1, "2024-01-01 10:00:00", "s"),
         ("archive/1/2024/01/2024-01-02.csv", 1, "2024-01-02 00:10:00", "s"),

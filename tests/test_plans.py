@@ -58,7 +58,7 @@ def test_fact_scan_reads_only_needed_columns(spark, sf001):
     assert "song_name" not in scan and "album_art_link" not in scan
 
 
-@pytest.mark.parametrize("name", ["most_listened", "new_discoveries", "weekly_summary", "weekly_changes", "weekly_charts", "play_reconciliation"])
+@pytest.mark.parametrize("name", ["most_listened", "new_discoveries", "weekly_summary", "weekly_changes", "weekly_charts", "play_reconciliation", "yearly_recap"])
 def test_plays_are_read_once(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     assert len([line for line in plan.splitlines() if "FileScan parquet" in line and "play_log" in line]) == 1

@@ -8,8 +8,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from encore.operators import ingest
-from encore.plans import stores
+from encore.operators import ingest, reach
+from encore.plans import stores, summaries
 from encore.sources import pages as page_src
 from encore.sources.tables import read_table
 from encore.streaming import ingest as streams
@@ -120,17 +120,17 @@ def _load_args(spark, small, base):
     return dict(
         store=store, archive_root=f"{base}/archive", genres_path=genres, artist_pages=read_table(spark, small, "artist_pages"),
         excluded=read_table(spark, small, "excluded_plays"), marts_dir=f"{base}/marts", quarantine_path=f"{base}/quarantine",
-        work_dir=f"{base}/work", as_of="2024-12-18",
+        work_dir=f"{base}/work", as_of="2024-12-18", summaries_path=f"{base}/summaries",
     )
 
 
 def _tables(spark, base):
-    names = ["plays", "genres", "marts/fct_listening_activity", "marts/daily_totals", "marts/fct_listening_activity_trends"]
+    names = ["plays", "genres", "summaries", "marts/fct_listening_activity", "marts/daily_totals", "marts/fct_listening_activity_trends"]
     found = {n: sorted(map(repr, spark.read.parquet(f"{base}/{n}").collect())) for n in names}
     return found | {"archive": spark.read.csv(f"{base}/archive", header=True, multiLine=True, escape='"').count()}
 
 
-@pytest.mark.parametrize("step", ["stores.upsert_play_store", "stores.refresh_artist_genres", "build._write_daily", "build._write_trends"])
+@pytest.mark.parametrize("step", ["stores.upsert_play_store", "stores.refresh_artist_genres", "summaries._publish", "build._write_daily", "build._write_trends"])
 def test_a_stopped_batch_leaves_the_same_tables_when_run_again(spark, small, tmp_dir, monkeypatch, step):
     batch = read_table(spark, small, "play_pages").filter("fetched_at_utc BETWEEN '2024-12-19' AND '2024-12-21'")
     whole, stopped = _load_args(spark, small, f"{tmp_dir}/a"), _load_args(spark, small, f"{tmp_dir}/b")
@@ -177,6 +177,9 @@ def test_a_new_checkpoint_loses_no_play_and_late_files_count(spark, small, tmp_d
     expected = ingest.upsert_plays(before, landed)
     got = stores.read_play_store(spark, args["store"])
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    heard = reach.artist_day_summaries(got).select("artist_id", "played_date_utc", "plays", F.hll_sketch_estimate("listeners"))
+    summarised = summaries.read_summaries(spark, args["summaries_path"]).select("artist_id", "played_date_utc", "plays", F.hll_sketch_estimate("listeners"))
+    assert not heard.isEmpty() and sorted(map(repr, summarised.collect())) == sorted(map(repr, heard.collect()))
     archived = spark.read.csv(f"{tmp_dir}/archive", header=True, multiLine=True, escape='"').select("listener_id", "played_at_utc").distinct()
     assert archived.count() == landed.count()
     fact = spark.read.parquet(f"{args['marts_dir']}/fct_listening_activity")

@@ -393,7 +393,7 @@ def artist_genre_refresh(spark: SparkSession, root: str, now: str = NOW, target:
     return stores.refresh_artist_genres(
         spark,
         _t(spark, root, "artist_genres"),
-        _t(spark, root, "artist_pages"),
+        pages.flatten_artists(_t(spark, root, "artist_pages")),
         now,
         target or scratch_path(spark, "artist_genres"),
     ).select("artist_id", "artist_name", "artist_genre", "last_updated_datetime_utc")

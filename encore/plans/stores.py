@@ -142,13 +142,10 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, key: list[str],
 
 
 def refresh_artist_genres(
-    spark: SparkSession, current: DataFrame, artist_pages: DataFrame, now: dt.datetime | str, target: str, staging: str | None = None
+    spark: SparkSession, current: DataFrame, fetched: DataFrame, now: dt.datetime | str, target: str, staging: str | None = None
 ) -> DataFrame:
-    """Merge fetched artist lookups into the dimension (stored rows win) and replace it at `target`."""
-    from encore.sources.pages import flatten_artists
-
-    merged = dimensions.merge_artist_genres(current, flatten_artists(artist_pages), now)
-    return replace_table(spark, merged, target, ["artist_id"], staging)
+    """Merge fetched artist lookups (see `pages.flatten_artists`) into the dimension (stored rows win) and replace it at `target`."""
+    return replace_table(spark, dimensions.merge_artist_genres(current, fetched, now), target, ["artist_id"], staging)
 
 
 def refresh_saved_tracks(

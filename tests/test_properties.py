@@ -53,10 +53,10 @@ def test_winning_play_does_not_depend_on_page_row_order(spark, sf001):
 
 def test_artist_refresh_is_idempotent(spark, sf001, tmp_dir):
     current = read_table(spark, sf001, "artist_genres")
-    artist_pages = read_table(spark, sf001, "artist_pages")
-    first = stores.refresh_artist_genres(spark, current, artist_pages, "2024-12-20 00:00:00", f"{tmp_dir}/dim")
+    lookups = page_src.flatten_artists(read_table(spark, sf001, "artist_pages"))
+    first = stores.refresh_artist_genres(spark, current, lookups, "2024-12-20 00:00:00", f"{tmp_dir}/dim")
     rows = _rows(first)
-    again = stores.refresh_artist_genres(spark, spark.read.parquet(f"{tmp_dir}/dim"), artist_pages, "2024-12-20 00:00:00", f"{tmp_dir}/dim")
+    again = stores.refresh_artist_genres(spark, spark.read.parquet(f"{tmp_dir}/dim"), lookups, "2024-12-20 00:00:00", f"{tmp_dir}/dim")
     assert _rows(again) == rows
     assert len(rows) == len({r.artist_id for r in rows})
 

@@ -10,6 +10,8 @@ SHARD, CLOSEST, DEGREE = 2048, 24, 12
 SPREAD = 1.2
 #: Nodes this much below the range are still expanded, to cross small gaps; medoids that each search starts from.
 SLACK, STARTS = 0.02, 4
+#: Pairs of a query and a node looked at together, which bounds memory in large dense groups.
+AT_ONCE = 1 << 16
 
 
 def robust_prune(near: np.ndarray, like: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -83,17 +85,18 @@ class VectorGraph:
         seen, best, found = np.zeros(len(rows) * n, bool), np.full(len(rows), -1, np.float32), [pairs[:0]]
         while len(pairs):
             seen[pairs] = True
-            q, node = np.divmod(pairs, n)
-            like = np.einsum("nd,nd->n", x[rows[q]], x[node])
-            other = node != rows[q]
-            found.append(pairs[other & (like >= least - 1e-5)])
-            before = best[q]
-            np.maximum.at(best, q[other], like[other])
-            go = (like >= least - SLACK) | ((like > before) & (like == best[q]))
-            q, node = q[go], node[go]
-            degree = self.first[node + 1] - self.first[node]
-            at = np.arange(degree.sum()) + np.repeat(self.first[node] - np.cumsum(degree) + degree, degree)
             new = np.zeros_like(seen)
-            new[np.repeat(q * n, degree) + self.targets[at]] = True
+            for some in np.array_split(pairs, -(-len(pairs) // AT_ONCE)):
+                q, node = np.divmod(some, n)
+                like = np.einsum("nd,nd->n", x[rows[q]], x[node])
+                other = node != rows[q]
+                found.append(some[other & (like >= least - 1e-5)])
+                before = best[q]
+                np.maximum.at(best, q[other], like[other])
+                go = (like >= least - SLACK) | ((like > before) & (like == best[q]))
+                q, node = q[go], node[go]
+                degree = self.first[node + 1] - self.first[node]
+                at = np.arange(degree.sum()) + np.repeat(self.first[node] - np.cumsum(degree) + degree, degree)
+                new[np.repeat(q * n, degree) + self.targets[at]] = True
             pairs = np.flatnonzero(new & ~seen)
         return np.divmod(np.sort(np.concatenate(found)), n)

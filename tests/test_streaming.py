@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import ingest, reach
-from encore.plans import stores, summaries
+from encore.plans import jobs, stores, summaries
 from encore.sources import pages as page_src
 from encore.sources.tables import read_table
 from encore.streaming import ingest as streams
@@ -185,3 +185,17 @@ def test_a_new_checkpoint_loses_no_play_and_late_files_count(spark, small, tmp_d
     fact = spark.read.parquet(f"{args['marts_dir']}/fct_listening_activity")
     hidden = got.join(flags.select("listener_id", "played_at_utc").distinct(), ["listener_id", "played_at_utc"], "left_semi")
     assert fact.count() == got.count() - hidden.count()
+
+
+def test_live_jobs_read_a_landed_table_stored_in_parts(spark, small, tmp_dir):
+    for name in ("play_pages", "artist_genres"):
+        read_table(spark, small, name).repartition(3).write.parquet(f"{tmp_dir}/tables/{name}.parquet")
+    for job in (jobs.stream_artist_lookups, jobs.stream_daily_plays, jobs.stream_play_quarantine):
+        whole, parts = (sorted(map(repr, job(spark, root).drop("batch_id").collect())) for root in (small, f"{tmp_dir}/tables"))
+        assert whole and parts == whole, job.__name__
+
+
+def test_no_landed_pages_give_no_artist_lookups(spark, small, tmp_dir):
+    for name in ("play_pages", "artist_genres"):
+        read_table(spark, small, name).limit(0).write.parquet(f"{tmp_dir}/tables/{name}.parquet")
+    assert jobs.stream_artist_lookups(spark, f"{tmp_dir}/tables").isEmpty()

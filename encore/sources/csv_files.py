@@ -19,6 +19,9 @@ from encore.functions.time import parse_utc_text
 from encore.sources.layout import cluster_by_day
 from encore.schemas import PLAY_COLUMNS, PLAYS
 
+# A file that may hold line breaks within fields is read by one task, so batches are written in files of a limited size.
+ROWS_PER_FILE = 200_000
+
 NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 WRITE_OPTIONS = {
@@ -47,7 +50,8 @@ _STRICT_SCHEMA = T.StructType([T.StructField(f.name, T.StringType()) for f in PL
 
 def write_plays_csv(plays: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write stored plays as headed CSV parts with the round-trip options."""
-    plays.select(*[f.name for f in PLAYS.fields]).write.options(**WRITE_OPTIONS).mode(mode).csv(path)
+    writer = plays.select(*[f.name for f in PLAYS.fields]).write.options(**WRITE_OPTIONS)
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode(mode).csv(path)
 
 
 def _strict_cast(c: str, dtype: T.DataType) -> Column:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from encore.operators import archive
+from encore.schemas import PLAY_COLUMNS
 from encore.sources import archive_files, csv_files
 from tests.helpers import plays, ts
 
@@ -119,3 +121,11 @@ def test_compaction_keeps_each_play_once_in_its_own_day(spark, tmp_dir):
         ("archive/1/2024/01/2024-01-02.csv", 1, "2024-01-02 00:10:00", "s"),
         ("archive/1/2024/01/2024-01-02.csv", 2, "2024-01-02 00:30:00", "misfiled copy"),
     ]
+
+
+def test_csv_batches_are_written_in_files_of_a_limited_size(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 10)
+    log = plays(spark, [{"played_at_utc": ts(f"2024-01-{day:02d} 12:00:00"), "song_name": "two\nlines"} for day in range(1, 26)]).coalesce(1)
+    csv_files.write_plays_csv(log, f"{tmp_dir}/batch")
+    assert len(list(Path(tmp_dir, "batch").glob("part-*.csv"))) == 3
+    assert sorted(csv_files.read_load_csv(spark, f"{tmp_dir}/batch").collect()) == sorted(log.collect())

@@ -1,17 +1,19 @@
 """Writing the replay archive as one named CSV file per listener and UTC day.
 
 The archive's layout is `archive/<listener_id>/<yyyy>/<mm>/<yyyy-mm-dd>.csv`, a name Spark's
-partitioned writer cannot produce. Rows are grouped by file with `applyInPandas`, so each
-task writes whole files for a bounded group (one listener's day) straight to shared storage;
-nothing passes through the driver.
+partitioned writer cannot produce. The rows of a file are brought into one task and sorted there,
+so a task writes one file after the other straight to shared storage, and holds only one (a
+listener's day) at a time; nothing passes through the driver.
 """
 
 from __future__ import annotations
 
 import csv
 import io
+import itertools
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,25 +32,28 @@ def write_archive_files(rows: DataFrame, root: str) -> DataFrame:
     """
     base = root.rstrip("/")
 
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("line_no")
-        path = storage.join(base, str(pdf["file_path"].iloc[0]))
+    def write_file(file_path: str, lines: list[tuple]) -> None:
         buf = io.StringIO()
         writer = csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_MINIMAL, doublequote=True)
         writer.writerow(PLAY_COLUMNS)
-        for rec in pdf[PLAY_COLUMNS].itertuples(index=False, name=None):
-            writer.writerow(["" if v is None or (isinstance(v, float) and pd.isna(v)) else v for v in rec])
-        filesystem, p = storage.resolve(path)
+        writer.writerows(lines)
+        filesystem, p = storage.resolve(storage.join(base, file_path))
         filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
         with filesystem.open_output_stream(p) as out:
             out.write(buf.getvalue().encode("utf-8"))
-        return pd.DataFrame({"file_path": [pdf["file_path"].iloc[0]], "lines": [len(pdf)]})
+
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        for file_path, group in itertools.groupby(rows, key=lambda row: row[0]):
+            lines = [row[1:] for row in group]
+            write_file(str(file_path), lines)
+            yield pa.RecordBatch.from_pydict({"file_path": pa.array([file_path], pa.string()), "lines": pa.array([len(lines)], pa.int32())})
 
     from encore.session import ship_package
 
     ship_package(rows.sparkSession)
-    cols = ["file_path", "line_no", *PLAY_COLUMNS]
-    return rows.select(*cols).groupBy("file_path").applyInPandas(write_group, _RESULT_SCHEMA)
+    in_order = rows.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    return in_order.select("file_path", *PLAY_COLUMNS).mapInArrow(write_files, _RESULT_SCHEMA)
 
 
 def commit_root(pointer: str, new_root: str) -> None:

@@ -129,3 +129,14 @@ def test_csv_batches_are_written_in_files_of_a_limited_size(spark, tmp_dir, monk
     csv_files.write_plays_csv(log, f"{tmp_dir}/batch")
     assert len(list(Path(tmp_dir, "batch").glob("part-*.csv"))) == 3
     assert sorted(csv_files.read_load_csv(spark, f"{tmp_dir}/batch").collect()) == sorted(log.collect())
+
+
+def test_archive_files_are_written_without_a_pandas_group_each(spark, tmp_dir, capsys):
+    rows = [(f"archive/1/2024/01/2024-01-0{k % 3 + 1}.csv", k + 1, *[None if k == 4 else f"{c} {k}" for c in PLAY_COLUMNS]) for k in range(9)]
+    text = spark.createDataFrame(rows, f"file_path string, line_no int, {', '.join(f'{c} string' for c in PLAY_COLUMNS)}")
+    written = archive_files.write_archive_files(text, f"{tmp_dir}/files")
+    written.explain()
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out
+    assert sorted(r.lines for r in written.collect()) == [3, 3, 3]
+    lines = Path(tmp_dir, "files/archive/1/2024/01/2024-01-02.csv").read_text().splitlines()
+    assert [line.split(",")[0] for line in lines] == [PLAY_COLUMNS[0], *(f"{PLAY_COLUMNS[0]} {k}" if k != 4 else "" for k in (1, 4, 7))]

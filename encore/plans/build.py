@@ -21,10 +21,12 @@ from encore.operators import marts, reports
 from encore.plans import stores
 from encore.session import staged
 from encore.sources import storage
-from encore.sources.layout import cluster_by_day
+from encore.sources.layout import CODEC, cluster_by_day
 
 DAY = "play_day"
 MONTH = "month"
+# Flags and artists up to so many rows are sent to every task when the fact is built, so that plays stay where they are.
+SMALL_ROWS = 1_000_000
 
 REPORT_VIEWS = (
     "rpt_hour_of_week",
@@ -35,14 +37,31 @@ REPORT_VIEWS = (
 )
 
 
-def _write_by_day(df: DataFrame, path: str, dynamic: bool) -> None:
+def _write_by_day(df: DataFrame, path: str, dynamic: bool, clustered: bool = True) -> None:
+    """Write rows by UTC day. Those of a stored table by day lie together already (`clustered`) and are not shuffled."""
     staged = df.withColumn(DAY, F.date_format("played_at_utc", "yyyy-MM-dd"))
-    writer = cluster_by_day(staged, DAY).write.partitionBy(DAY)
+    writer = (staged if clustered else cluster_by_day(staged, DAY)).write.option("compression", CODEC).partitionBy(DAY)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
 
 
+def _write_fact(
+    plays: DataFrame, excluded: DataFrame, genres: DataFrame, base: str, tz: str, dynamic: bool = False, clustered: bool = True
+) -> None:
+    """Write the fact of some plays by UTC day; `clustered` plays come from a table that is stored by day.
+
+    Others are clustered before the fact's further columns are added. Only with many flags or artists do the joins deal
+    out the plays anew, so then they are clustered last.
+    """
+    flags, artists = excluded.select("listener_id", "played_at_utc").distinct(), genres.select("artist_id", "artist_genre")
+    small = all(df.count() <= SMALL_ROWS for df in (excluded, genres))
+    if small:
+        flags, artists = F.broadcast(flags), F.broadcast(artists)
+        plays = plays if clustered else cluster_by_day(plays.withColumn(DAY, F.to_date("played_at_utc")), DAY)
+    _write_by_day(marts.listening_fact(plays, flags, artists, tz), f"{base}/fct_listening_activity", dynamic, clustered=small)
+
+
 def _write_daily(totals: DataFrame, path: str, dynamic: bool) -> None:
     staged = totals.withColumn(MONTH, F.date_format("played_date", "yyyy-MM"))
     writer = staged.hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH)
@@ -82,14 +101,17 @@ def build_marts(
     out: str,
     as_of,
     tz: str = DEFAULT_TZ,
+    clustered: bool = False,
 ) -> dict[str, DataFrame]:
     """Write dim_songs, dim_genres, the fact, daily totals and trends under `out`, in full.
 
+    Say `clustered` if `plays` come from the play table, which is stored by day; they are then not shuffled.
+
     Returns every mart by name: the tables read back from storage and the five report views
     over the stored fact, which are also registered as temporary views.
     """
     base = out.rstrip("/")
-    _write_by_day(marts.listening_fact(plays, excluded, genres, tz), f"{base}/fct_listening_activity", dynamic=False)
+    _write_fact(plays, excluded, genres, base, tz, clustered=clustered)
     stored_fact = read_fact(spark, base)
     _write_by_day(marts.play_dimension_from_fact(stored_fact), f"{base}/dim_songs", dynamic=False)
     marts.localize_genres(genres, tz).write.mode("overwrite").parquet(f"{base}/dim_genres")
@@ -129,7 +151,7 @@ def refresh_marts(
     extra = [] if new_artists.isEmpty() else stores.days_with_artists(spark, store, new_artists)
     affected = sorted(set(days) | set(extra))
     plays = stores.read_days(spark, store, affected).select(*stores.STORED)
-    _write_by_day(marts.listening_fact(plays, excluded, genres, tz), f"{base}/fct_listening_activity", dynamic=True)
+    _write_fact(plays, excluded, genres, base, tz, dynamic=True)
     written = _read_partitions(spark, f"{base}/fct_listening_activity", DAY, affected)
     if written is None:
         return _views(spark, base, as_of)
@@ -201,12 +223,14 @@ def refresh_exclusions(
     before = totals("before")
     if dates:
         affected = stores.days_of(touched)
-        visible = marts.listening_fact(plays.filter(stores.day_of().isin(affected)), excluded, genres, tz)
-        visible = staged(visible, "visible-plays")
-        _write_by_day(visible, f"{base}/fct_listening_activity", dynamic=True)
-        _write_by_day(marts.play_dimension_from_fact(visible), f"{base}/dim_songs", dynamic=True)
+        plays = stores.read_days(spark, store, affected).select(*stores.STORED)
+        shown = stores.days_of(marts.exclude_plays(plays, excluded))
+        _write_fact(plays, excluded, genres, base, tz, dynamic=True)
+        visible = _read_partitions(spark, f"{base}/fct_listening_activity", DAY, shown)
+        if visible is not None:
+            _write_by_day(marts.play_dimension_from_fact(visible), f"{base}/dim_songs", dynamic=True)
         for table in ("fct_listening_activity", "dim_songs"):
-            _empty_partitions(spark, f"{base}/{table}", DAY, set(affected) - set(stores.days_of(visible)))
+            _empty_partitions(spark, f"{base}/{table}", DAY, set(affected) - set(shown))
         _refresh_totals(spark, base, dates)
     found = touched.select(*date).distinct().join(before, date, "left").join(totals("after"), date, "left")
     counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("plays_before", "plays_after")]

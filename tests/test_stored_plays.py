@@ -138,3 +138,33 @@ def test_erased_listeners_are_in_no_new_table_or_file(spark, data_dir, tmp_dir):
     before = jobs.fact(spark, small).filter(~F.col("listener_id").isin(gone))
     after = build.read_fact(spark, f"{tmp_dir}/new/marts")
     assert before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+
+
+def _week(spark):
+    """A play a day; that of the first day lacks its name."""
+    rows = [{"played_at_utc": ts(f"2024-01-0{day} 12:00:00"), "song_name": None if day == 1 else "Song"} for day in range(1, 8)]
+    return plays(spark, rows), genres(spark, [("a1", "Artist", "rock")])
+
+
+def _clustered(monkeypatch, module) -> list[int]:
+    """The numbers of rows that `module` deals out by day from now on."""
+    counts, cluster = [], module.cluster_by_day
+    monkeypatch.setattr(module, "cluster_by_day", lambda df, *a, **k: counts.append(df.count()) or cluster(df, *a, **k))
+    return counts
+
+
+def test_marts_deal_out_plays_by_day_once_and_stored_ones_never(spark, tmp_dir, monkeypatch):
+    log, artists = _week(spark)
+    stores.init_play_store(log, f"{tmp_dir}/plays")
+    old, new = _flags(spark, []), _flags(spark, [(1, "2024-01-02 12:00:00")])
+    dealt = _clustered(monkeypatch, build)
+    build.build_marts(spark, log, new, artists, f"{tmp_dir}/fresh", "2024-03-10")
+    assert dealt == [7]
+    build.build_marts(spark, stores.read_play_store(spark, f"{tmp_dir}/plays"), old, artists, f"{tmp_dir}/marts", "2024-03-10", clustered=True)
+    build.refresh_exclusions(spark, f"{tmp_dir}/plays", old, new, artists, f"{tmp_dir}/marts")
+    assert dealt == [7]
+    monkeypatch.setattr(build, "SMALL_ROWS", 0)  # stands for more flags and artists than every task should get
+    build.build_marts(spark, log, new, artists, f"{tmp_dir}/many", "2024-03-10")
+    for table in TABLES:
+        fresh, *others = (sorted(map(repr, spark.read.parquet(f"{tmp_dir}/{x}/{table}").collect())) for x in ("fresh", "marts", "many"))
+        assert others == [fresh, fresh], table

@@ -83,11 +83,17 @@ def repairable(plays: DataFrame, usual: DataFrame) -> DataFrame:
     return plays.filter(_incomplete()).join(usual, "song_link").filter(found).select(*plays.columns)
 
 
-def repair_details(plays: DataFrame, usual: DataFrame) -> DataFrame:
-    """All plays, with missing details filled from `usual_details`; values that are there never change.
+def complete_plays(plays: DataFrame) -> DataFrame:
+    """The plays that lack none of the repaired details."""
+    return plays.filter(~_incomplete())
 
-    Complete plays pass through; only incomplete ones are joined.
-    """
+
+def mended_plays(plays: DataFrame, usual: DataFrame) -> DataFrame:
+    """The incomplete plays, with missing details filled from `usual_details`; values that are there never change."""
     filled = [F.coalesce(F.col(c), F.col(f"usual_{c}")).alias(c) if c in REPAIRED else F.col(c) for c in plays.columns]
-    mended = plays.filter(_incomplete()).join(usual, "song_link", "left").select(*filled)
-    return plays.filter(~_incomplete()).unionByName(mended)
+    return plays.filter(_incomplete()).join(usual, "song_link", "left").select(*filled)
+
+
+def repair_details(plays: DataFrame, usual: DataFrame) -> DataFrame:
+    """All plays; complete ones pass through, and only the others are joined."""
+    return complete_plays(plays).unionByName(mended_plays(plays, usual))

@@ -19,7 +19,7 @@ from encore.operators import archive, dimensions, ingest, songs
 from encore.schemas import PLAYS
 from encore.session import scratch_path, staged
 from encore.sources import archive_files, csv_files, storage
-from encore.sources.layout import cluster_by_day
+from encore.sources.layout import CODEC, cluster_by_day
 
 PLAY_DAY = "play_day"
 STORED = [f.name for f in PLAYS.fields]
@@ -47,9 +47,11 @@ def _with_day(plays: DataFrame) -> DataFrame:
     return plays.select(*STORED, *rank, day_of().alias(PLAY_DAY))
 
 
-def _write_days(df: DataFrame, path: str, mode: str, files_per_day: int | None = None, dynamic: bool = False) -> None:
-    """Write rows with their day column, clustered by day (see `layout.cluster_by_day`)."""
-    writer = cluster_by_day(df, PLAY_DAY, files_per_day=files_per_day).write
+def _write_days(
+    df: DataFrame, path: str, mode: str, files_per_day: int | None = None, dynamic: bool = False, clustered: bool = False
+) -> None:
+    """Write rows with their day column, clustered by day (see `layout.cluster_by_day`) unless they are already."""
+    writer = (df if clustered else cluster_by_day(df, PLAY_DAY, files_per_day=files_per_day)).write.option("compression", CODEC)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode(mode).partitionBy(PLAY_DAY).parquet(path)
@@ -195,9 +197,14 @@ def restore_play_store(spark: SparkSession, store: str, archive_root: str) -> Da
 
 
 def repair_days(spark: SparkSession, store: str, days: list[str], usual: DataFrame) -> None:
-    """Fill missing details of the stored plays of some UTC days (see `songs.repair_details`); their new rows are staged first."""
-    mended = staged(songs.repair_details(read_days(spark, store, days), usual), "repaired-days")
-    _write_days(mended, store, "overwrite", dynamic=True)
+    """Fill missing details of the stored plays of some UTC days (see `songs.repair_details`).
+
+    Complete plays are copied as they lie, and only the others are clustered by day again. The old files of a day go when
+    the new ones of all days are written.
+    """
+    plays = read_days(spark, store, days)
+    mended = cluster_by_day(songs.mended_plays(plays, usual), PLAY_DAY)
+    _write_days(songs.complete_plays(plays).unionByName(mended), store, "overwrite", dynamic=True, clustered=True)
 
 
 def compact_archive(spark: SparkSession, archive_root: str, new_root: str, pointer: str) -> DataFrame:

@@ -168,3 +168,15 @@ def test_marts_deal_out_plays_by_day_once_and_stored_ones_never(spark, tmp_dir,
     for table in TABLES:
         fresh, *others = (sorted(map(repr, spark.read.parquet(f"{tmp_dir}/{x}/{table}").collect())) for x in ("fresh", "marts", "many"))
         assert others == [fresh, fresh], table
+
+
+def test_a_repair_deals_out_only_incomplete_plays(spark, tmp_dir, monkeypatch):
+    log, artists = _week(spark)
+    log = log.unionByName(log.withColumn("listener_id", F.lit(2).cast("bigint")).withColumn("song_name", F.lit("Song")))
+    stores.init_play_store(log, f"{tmp_dir}/plays")
+    build.build_marts(spark, log, no_exclusions(spark), artists, f"{tmp_dir}/marts", "2024-03-10")
+    dealt = _clustered(monkeypatch, stores)
+    assert repair.repair_play_details(spark, f"{tmp_dir}/plays", no_exclusions(spark), artists, f"{tmp_dir}/marts", "2024-03-10") == ["2024-01-01"]
+    assert dealt == [1]
+    names = stores.read_play_store(spark, f"{tmp_dir}/plays").select("song_name").collect()
+    assert [r[0] for r in names] == ["Song"] * 14

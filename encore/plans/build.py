@@ -19,9 +19,9 @@ from encore.functions.numeric import minutes
 from encore.functions.time import DEFAULT_TZ, to_local
 from encore.operators import marts, reports
 from encore.plans import stores
-from encore.session import staged
+from encore.session import few_listing_tasks, staged
 from encore.sources import storage
-from encore.sources.layout import CODEC, cluster_by_day
+from encore.sources.layout import FILE_OPTIONS, cluster_by_day
 
 DAY = "play_day"
 MONTH = "month"
@@ -40,7 +40,7 @@ REPORT_VIEWS = (
 def _write_by_day(df: DataFrame, path: str, dynamic: bool, clustered: bool = True) -> None:
     """Write rows by UTC day. Those of a stored table by day lie together already (`clustered`) and are not shuffled."""
     staged = df.withColumn(DAY, F.date_format("played_at_utc", "yyyy-MM-dd"))
-    writer = (staged if clustered else cluster_by_day(staged, DAY)).write.option("compression", CODEC).partitionBy(DAY)
+    writer = (staged if clustered else cluster_by_day(staged, DAY)).write.options(**FILE_OPTIONS).partitionBy(DAY)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
@@ -77,8 +77,10 @@ def _write_trends(spark: SparkSession, base: str) -> None:
 
 def _views(spark: SparkSession, base: str, as_of) -> dict[str, DataFrame]:
     stored_fact = read_fact(spark, base)
+    with few_listing_tasks(spark):
+        songs = spark.read.parquet(f"{base}/dim_songs").drop(DAY)
     result = {
-        "dim_songs": spark.read.parquet(f"{base}/dim_songs").drop(DAY),
+        "dim_songs": songs,
         "dim_genres": spark.read.parquet(f"{base}/dim_genres"),
         "fct_listening_activity": stored_fact,
         "fct_listening_activity_trends": spark.read.parquet(f"{base}/fct_listening_activity_trends"),
@@ -266,5 +268,6 @@ def read_marts(spark: SparkSession, out: str, as_of) -> dict[str, DataFrame]:
 
 def read_fact(spark: SparkSession, out: str) -> DataFrame:
     """The stored fact table with its columns in their declared order."""
-    df = spark.read.parquet(f"{out.rstrip('/')}/fct_listening_activity")
+    with few_listing_tasks(spark):
+        df = spark.read.parquet(f"{out.rstrip('/')}/fct_listening_activity")
     return df.select("listener_id", *marts.FACT_COLUMNS)

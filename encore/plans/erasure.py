@@ -16,6 +16,7 @@ from encore.functions.time import DEFAULT_TZ
 from encore.plans import build
 from encore.schemas import PLAY_COLUMNS
 from encore.sources import archive_files, csv_files
+from encore.sources.layout import FILE_OPTIONS
 from encore.sources.tables import read_table, table_path
 
 PERSONAL_TABLES = ("listeners", "play_log", "excluded_plays", "play_pages", "artist_pages", "saved_pages", "play_archive")
@@ -37,7 +38,7 @@ def erase_listeners(
     base, ids = out.rstrip("/"), sorted(listener_ids)
     listed = F.coalesce(F.col("listener_id").isin(ids), F.lit(False))
     for name in PERSONAL_TABLES:
-        tables[name].filter(~listed).write.parquet(table_path(base, name))
+        tables[name].filter(~listed).write.options(**FILE_OPTIONS).parquet(table_path(base, name))
     kept = {name: read_table(spark, base, name) for name in PERSONAL_TABLES}
 
     archive = kept["play_archive"].select("file_path", "line_no", *PLAY_COLUMNS)

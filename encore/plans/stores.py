@@ -19,7 +19,7 @@ from encore.operators import archive, dimensions, ingest, songs
 from encore.schemas import PLAYS
 from encore.session import scratch_path, staged
 from encore.sources import archive_files, csv_files, storage
-from encore.sources.layout import CODEC, cluster_by_day
+from encore.sources.layout import FILE_OPTIONS, cluster_by_day
 
 PLAY_DAY = "play_day"
 STORED = [f.name for f in PLAYS.fields]
@@ -51,7 +51,7 @@ def _write_days(
     df: DataFrame, path: str, mode: str, files_per_day: int | None = None, dynamic: bool = False, clustered: bool = False
 ) -> None:
     """Write rows with their day column, clustered by day (see `layout.cluster_by_day`) unless they are already."""
-    writer = (df if clustered else cluster_by_day(df, PLAY_DAY, files_per_day=files_per_day)).write.option("compression", CODEC)
+    writer = (df if clustered else cluster_by_day(df, PLAY_DAY, files_per_day=files_per_day)).write.options(**FILE_OPTIONS)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.mode(mode).partitionBy(PLAY_DAY).parquet(path)

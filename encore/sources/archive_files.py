@@ -21,6 +21,8 @@ from encore.schemas import PLAY_COLUMNS
 from encore.sources import storage
 
 _RESULT_SCHEMA = "file_path string, lines int"
+# So many written files are reported at a time.
+_REPORTED = 1000
 
 
 def write_archive_files(rows: DataFrame, root: str) -> DataFrame:
@@ -32,7 +34,7 @@ def write_archive_files(rows: DataFrame, root: str) -> DataFrame:
     """
     base = root.rstrip("/")
 
-    def write_file(file_path: str, lines: list[tuple]) -> None:
+    def write_file(file_path: str, lines: list[tuple]) -> int:
         buf = io.StringIO()
         writer = csv.writer(buf, lineterminator="\n", quoting=csv.QUOTE_MINIMAL, doublequote=True)
         writer.writerow(PLAY_COLUMNS)
@@ -41,13 +43,15 @@ def write_archive_files(rows: DataFrame, root: str) -> DataFrame:
         filesystem.create_dir(p.rsplit("/", 1)[0], recursive=True)
         with filesystem.open_output_stream(p) as out:
             out.write(buf.getvalue().encode("utf-8"))
+        return len(lines)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        for file_path, group in itertools.groupby(rows, key=lambda row: row[0]):
-            lines = [row[1:] for row in group]
-            write_file(str(file_path), lines)
-            yield pa.RecordBatch.from_pydict({"file_path": pa.array([file_path], pa.string()), "lines": pa.array([len(lines)], pa.int32())})
+        files = itertools.groupby(rows, key=lambda row: row[0])
+        written = ((file_path, write_file(str(file_path), [row[1:] for row in group])) for file_path, group in files)
+        while report := list(itertools.islice(written, _REPORTED)):
+            paths, lines = zip(*report, strict=True)
+            yield pa.RecordBatch.from_pydict({"file_path": pa.array(paths, pa.string()), "lines": pa.array(lines, pa.int32())})
 
     from encore.session import ship_package
 

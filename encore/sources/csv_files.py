@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from encore.functions.time import parse_utc_text
+from encore.session import few_listing_tasks
 from encore.sources.layout import cluster_by_day
 from encore.schemas import PLAY_COLUMNS, PLAYS
 
@@ -95,15 +96,16 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     NULLs, so an empty field is returned as an empty string.
     """
     base = root.rstrip("/")
-    raw = (
+    reader = (
         spark.read.options(**READ_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .schema(ARCHIVE_FIELDS)
-        .csv(base)
-        .select("*", F.col("_metadata.file_path").alias("_abs"), F.monotonically_increasing_id().alias("_seq"))
     )
+    with few_listing_tasks(spark):
+        files = reader.csv(base)
+    raw = files.select("*", F.col("_metadata.file_path").alias("_abs"), F.monotonically_increasing_id().alias("_seq"))
     root_prefix = _local_form(base) + "/"
     norm = F.col("_norm")
     rel = F.when(norm.startswith(root_prefix), F.substring(norm, len(root_prefix) + 1, 1 << 20))

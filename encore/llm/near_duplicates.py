@@ -12,12 +12,12 @@ connected are skipped, and each task links its documents only to the first of th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,14 +145,23 @@ def _plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _links(ids, forest)
 
 
-def _shingles_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, data, bounds in text_slices(batch.column(0)):
-            sets = shingle_sets(split_words(data, bounds, NOT_BLANK), SHINGLE_WORDS)
-            yield pa.record_batch(
-                [pa.array(set_ids(sets)), pa.array(sets.counts.astype(np.int64)), _binary(sets.first * 8, sets.hashes)],
-                ["id", "n_shingles", "shingles"],
-            )
+def _shingles_of(wanted: Broadcast[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The shingle sets of texts whose key may be in the sieve `wanted`.
+
+    Sieve and sets are one step, since each Python step of a task holds a worker of its own, and its memory.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            for _, _, data, bounds in text_slices(batch.column(1).filter(pa.array(may_occur(wanted.value, keys)))):
+                sets = shingle_sets(split_words(data, bounds, NOT_BLANK), SHINGLE_WORDS)
+                yield pa.record_batch(
+                    [pa.array(set_ids(sets)), pa.array(sets.counts.astype(np.int64)), _binary(sets.first * 8, sets.hashes)],
+                    ["id", "n_shingles", "shingles"],
+                )
+
+    return scan
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,13 +218,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
 
     wanted = classes.join(groups, classes.set_id == groups.id, "left_semi").select(F.xxhash64("doc_id").alias("key"))
     sieve = spark.sparkContext.broadcast(build_sieve(wanted, "key"))
-
-    @F.pandas_udf("boolean")
-    def wanted_text(keys: pd.Series) -> pd.Series:
-        return pd.Series(may_occur(sieve.value, keys.to_numpy(np.int64).view(np.uint64)))
-
-    near = texts.filter("doc_id IS NOT NULL").filter(wanted_text(F.xxhash64("doc_id")))
-    sets = near.select("text").mapInArrow(_shingles_of, "id long, n_shingles long, shingles binary")
+    keyed = texts.filter("doc_id IS NOT NULL").select(F.xxhash64("doc_id").alias("key"), "text")
+    sets = keyed.mapInArrow(_shingles_of(sieve), "id long, n_shingles long, shingles binary")
     sets = stage(sets.join(groups, "id").dropDuplicates(["id"]), "sets")
     sizes = sets.groupBy("group").agg(F.sum("n_shingles").alias("total"))
     cells_of = spread_to_cells(sets.join(sizes, "group"), F.ceil(F.col("total") / CELL_SHINGLES), "id")

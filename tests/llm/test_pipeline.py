@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 import random
 import re
@@ -12,6 +14,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from encore.llm import staging
 from encore.llm.language_id import fit_language_model, score_texts
 from encore.llm.near_duplicates import _links, near_duplicates
 from encore.llm.pair_cells import Forest
@@ -85,6 +88,20 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert [r.component_id for r in got] == least and [r.n_shingles for r in got] == [len(s) for s in sets]
 
 
+def test_tasks_that_group_near_copies_hold_one_python_worker_each(spark, monkeypatch):
+    plans = {}
+
+    def explained(df, name):
+        with contextlib.redirect_stdout(io.StringIO()) as plan:
+            df.explain()
+        plans[name] = len(re.findall("MapInArrow|ArrowEvalPython", plan.getvalue()))
+        return staging.stage(df, name)
+
+    monkeypatch.setattr("encore.llm.near_duplicates.stage", explained)
+    near_duplicates(spark.createDataFrame([(1, prose(1)), (2, prose(1) + " end")], "doc_id long, text string"))
+    assert plans["sets"] == 1 and max(plans.values()) == 1
+
+
 def test_three_hundred_languages(spark):
     rng = random.Random(6)
     letters = [rng.sample([chr(c) for c in range(0x4E00, 0x6E00)], 12) for _ in range(300)]
